@@ -17,3 +17,22 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let executors run this package's Python helpers without installing it.
+
+    Functions defined here (pandas UDFs, ``mapInArrow`` decoders) are pickled
+    with their code, so a cluster does not need the package on its Python
+    path. Shipping it with ``--py-files`` works as well.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
