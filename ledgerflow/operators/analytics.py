@@ -58,7 +58,7 @@ def account_monthly_totals(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def daily_net_flow(lines: DataFrame) -> DataFrame:
     """Net amount and transaction count per account and posting date."""
-    tx = transactions(lines).withColumn("posting_date", parse_date_strict("data"))
+    tx = transactions(lines, "account_id", "data").withColumn("posting_date", parse_date_strict("data"))
     return tx.groupBy("account_id", "posting_date").agg(
         F.count(F.lit(1)).alias("n_transactions"),
         _sum_or_zero(F.col("amount")).alias("net"),
@@ -67,7 +67,7 @@ def daily_net_flow(lines: DataFrame) -> DataFrame:
 
 def direction_sign_mismatch(lines: DataFrame) -> DataFrame:
     """Transactions whose direction text contradicts the amount's sign."""
-    tx = transactions(lines).withColumn("direction", plain_direction("tipo_lancamento"))
+    tx = transactions(lines, "tipo_lancamento").withColumn("direction", plain_direction("tipo_lancamento"))
     a, d = F.col("amount"), F.col("direction")
     wrong = ((d == "entrada") & (a < 0)) | ((d == "saida") & (a > 0))
     return tx.filter(wrong).select("file_id", "line_no", "direction", a.cast(TOTAL).alias("amount"))
@@ -76,7 +76,7 @@ def direction_sign_mismatch(lines: DataFrame) -> DataFrame:
 def late_postings(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Transactions dated outside their statement's month."""
     tx = (
-        transactions(lines)
+        transactions(lines, "data")
         .withColumn("posting_date", parse_date_strict("data"))
         .filter(F.col("posting_date").isNotNull())
         .select("file_id", "line_no", "posting_date")
@@ -108,7 +108,7 @@ def top_counterparties(lines: DataFrame, n: int = 5) -> DataFrame:
     Spark evaluates per partition before the final shuffle.
     """
     a = F.col("amount")
-    out = transactions(lines).filter(a < 0).withColumn("_cp", counterparty_text("detalhes"))
+    out = transactions(lines, "account_id", "detalhes").filter(a < 0).withColumn("_cp", counterparty_text("detalhes"))
     per_raw = (
         out.filter(F.col("_cp").isNotNull())
         .groupBy("account_id", "_cp")
@@ -176,7 +176,7 @@ def approx_distinct_counterparties(lines: DataFrame, files: DataFrame, lg_config
     shuffled and no line-level row meets the join. ``lg_config_k=12`` gives
     about 1.6% standard error.
     """
-    tx = transactions(lines).select("file_id", "detalhes")
+    tx = transactions(lines, "detalhes").select("file_id", "detalhes")
     named = with_counterparty(tx)
     per_file = named.groupBy("file_id").agg(
         F.hll_sketch_agg("counterparty", lg_config_k).alias("_sketch")
@@ -221,7 +221,7 @@ def branch_totals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     table.
     """
     a = F.col("amount")
-    per_account = transactions(lines).groupBy("account_id").agg(
+    per_account = transactions(lines, "account_id").groupBy("account_id").agg(
         F.sum(_inflow(a)).alias("_in"), F.sum(_outflow(a)).alias("_out")
     )
     acc = accounts.select("account_id", "branch", F.upper(F.trim("holder_type")).alias("holder_type"))
@@ -279,7 +279,7 @@ def outflow_share_by_label(lines: DataFrame, files: DataFrame) -> DataFrame:
 def hourly_activity(lines: DataFrame) -> DataFrame:
     """Transaction counts and amounts by hour printed in the details."""
     a = F.col("amount")
-    tx = transactions(lines).withColumn("hour", detail_hour("detalhes"))
+    tx = transactions(lines, "detalhes").withColumn("hour", detail_hour("detalhes"))
     direction = F.when(a > 0, F.lit("in")).when(a < 0, F.lit("out"))
     picked = tx.withColumn("direction", direction).filter(
         F.col("hour").isNotNull() & F.col("direction").isNotNull()

@@ -34,8 +34,13 @@ def chunked_distinct_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LI
     The deduplication and every later per-chunk step reuse this one
     partitioning, so they add no further line-level shuffle.
     """
-    chunked = lines.withColumn("_chunk", _chunk_of(F.col("line_no"), chunk_lines))
-    return chunked.repartition("file_id", "_chunk").dropDuplicates(["file_id", "_chunk", "line_no"])
+    chunked = lines.select("file_id", "line_no", "lancamento", "valor").withColumn(
+        "_chunk", _chunk_of(F.col("line_no"), chunk_lines)
+    )
+    # Rows equal on (file_id, line_no) are exact copies, so a plain distinct
+    # keeps one row per line; its grouping keys include (file_id, _chunk), so
+    # it reuses the partitioning instead of shuffling again.
+    return chunked.repartition("file_id", "_chunk").distinct()
 
 
 def prefix_sums(

@@ -15,47 +15,49 @@ from ledgerflow.operators.ledger import exclude_balance_rows
 from ledgerflow.operators.lines import distinct_lines
 
 
-def _per_line(lines: DataFrame, **columns) -> DataFrame:
-    return distinct_lines(lines).select("file_id", "line_no", *[c.alias(n) for n, c in columns.items()])
+def _per_line(lines: DataFrame, source: str, **columns) -> DataFrame:
+    """Each distinct line's key with ``columns`` computed from raw ``source``."""
+    return distinct_lines(lines, source).select("file_id", "line_no", *[c.alias(n) for n, c in columns.items()])
 
 
 def compact_labels(lines: DataFrame) -> DataFrame:
-    return _per_line(lines, label=compact_label("lancamento"))
+    return _per_line(lines, "lancamento", label=compact_label("lancamento"))
 
 
 def scrubbed_details(lines: DataFrame) -> DataFrame:
-    return _per_line(lines, details=scrub_details("detalhes"))
+    return _per_line(lines, "detalhes", details=scrub_details("detalhes"))
 
 
 def amounts_double(lines: DataFrame) -> DataFrame:
-    return _per_line(lines, amount=parse_amount_double("valor"))
+    return _per_line(lines, "valor", amount=parse_amount_double("valor"))
 
 
 def amounts_decimal(lines: DataFrame) -> DataFrame:
     """Amounts under both thousands modes: dots removed, and comma only."""
     return _per_line(
         lines,
+        "valor",
         amount_plain=parse_amount_decimal("valor", 10, 2, "."),
         amount_reference=parse_amount_decimal("valor", 10, 2, None),
     )
 
 
 def dates_lenient(lines: DataFrame) -> DataFrame:
-    return _per_line(lines, posting_date=parse_date_lenient("data"))
+    return _per_line(lines, "data", posting_date=parse_date_lenient("data"))
 
 
 def dates_strict(lines: DataFrame) -> DataFrame:
-    return _per_line(lines, posting_date=parse_date_strict("data"), valid=date_is_valid("data"))
+    return _per_line(lines, "data", posting_date=parse_date_strict("data"), valid=date_is_valid("data"))
 
 
 def month_names(lines: DataFrame) -> DataFrame:
     d = parse_date_strict("data")
-    return _per_line(lines, posting_date=d, mes_referencia=month_name_pt(d))
+    return _per_line(lines, "data", posting_date=d, mes_referencia=month_name_pt(d))
 
 
 def transaction_labels(lines: DataFrame) -> DataFrame:
     """Distinct lines kept by the ledger's label-based balance filter."""
-    return exclude_balance_rows(distinct_lines(lines)).select("file_id", "line_no", "lancamento")
+    return exclude_balance_rows(distinct_lines(lines, "lancamento")).select("file_id", "line_no", "lancamento")
 
 
 __all__ = [

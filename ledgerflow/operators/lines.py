@@ -17,13 +17,19 @@ from ledgerflow.functions.text import compact_label
 LINE_KEY = ["file_id", "line_no"]
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``.
-
-    Copies collapse in the map-side partial aggregate before the shuffle, so
-    a line replayed many times costs no more network than one copy.
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``(file_id, line_no)``, with the key and ``columns``.
+
+    Rows equal on the key are exact copies, so keeping only the needed
+    columns and dropping repeated rows leaves exactly one row per line. That
+    runs as a hash aggregate whose map-side partial step collapses copies
+    before the shuffle, and long text the caller does not need (details) is
+    never read. Without ``columns`` all columns are kept.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    if not columns:
+        return lines.dropDuplicates(LINE_KEY)
+    extra = [c for c in dict.fromkeys(columns) if c not in LINE_KEY]
+    return lines.select(*LINE_KEY, *extra).distinct()
 
 
 def with_line_kind(lines: DataFrame, label: str = "lancamento") -> DataFrame:
@@ -42,11 +48,15 @@ def with_line_kind(lines: DataFrame, label: str = "lancamento") -> DataFrame:
     )
 
 
-def prepared_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``compact``, ``is_balance`` and exact ``amount``."""
-    return with_line_kind(distinct_lines(lines)).withColumn("amount", parse_amount_exact("valor"))
+def prepared_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Distinct lines with ``compact``, ``is_balance`` and exact ``amount``.
+
+    ``columns`` names further raw columns the caller needs.
+    """
+    base = distinct_lines(lines, "lancamento", "valor", *columns)
+    return with_line_kind(base).withColumn("amount", parse_amount_exact("valor"))
 
 
-def transactions(lines: DataFrame) -> DataFrame:
+def transactions(lines: DataFrame, *columns: str) -> DataFrame:
     """Distinct transaction lines (balance lines removed) with ``amount``."""
-    return prepared_lines(lines).filter(~F.col("is_balance"))
+    return prepared_lines(lines, *columns).filter(~F.col("is_balance"))

@@ -29,7 +29,7 @@ def replayed_line_copies(lines: DataFrame) -> DataFrame:
 
 def silver_ledger_rule_diff(lines: DataFrame) -> DataFrame:
     """Lines that the silver (direction) and ledger (label) filters disagree on."""
-    d = distinct_lines(lines).select(
+    d = distinct_lines(lines, "lancamento", "tipo_lancamento").select(
         "file_id",
         "line_no",
         "lancamento",
@@ -47,7 +47,7 @@ def label_variants(lines: DataFrame) -> DataFrame:
     first and only those rows are normalised.
     """
     per_raw = (
-        distinct_lines(lines)
+        distinct_lines(lines, "lancamento")
         .filter(F.col("lancamento").isNotNull())
         .groupBy("lancamento")
         .agg(F.count(F.lit(1)).alias("n_lines"))
@@ -66,7 +66,7 @@ def possible_double_charges(lines: DataFrame) -> DataFrame:
     Raw text is compared exactly and null matches null. Rows are reported,
     never removed.
     """
-    tx = with_line_kind(distinct_lines(lines)).filter(~F.col("is_balance"))
+    tx = with_line_kind(distinct_lines(lines, *_CONTENT)).filter(~F.col("is_balance"))
     groups = tx.groupBy("file_id", *_CONTENT).agg(
         F.count(F.lit(1)).alias("n_copies"), F.min("line_no").alias("first_line")
     )
@@ -123,7 +123,7 @@ def statement_quality_report(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def thousands_dot_exposure(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per statement month, silver amounts the comma-only rule loses or changes."""
-    silver = distinct_lines(lines).filter(has_direction("tipo_lancamento"))
+    silver = distinct_lines(lines, "valor", "tipo_lancamento").filter(has_direction("tipo_lancamento"))
     plain = parse_amount_decimal("valor", 10, 2, ".")
     reference = parse_amount_decimal("valor", 10, 2, None)
     lost = plain.isNotNull() & reference.isNull()
