@@ -95,7 +95,11 @@ def plain_direction(c: Column | str) -> Column:
 
 
 def _nfc(values: pd.Series, case) -> pd.Series:
-    return values.map(lambda v: None if pd.isna(v) else case(unicodedata.normalize("NFC", v)))
+    out = pd.Series([None] * len(values), index=values.index, dtype=object)
+    present = values.notna()
+    if present.any():
+        out[present] = [case(unicodedata.normalize("NFC", v)) for v in values[present]]
+    return out
 
 
 @pandas_udf(StringType())

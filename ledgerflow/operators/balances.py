@@ -89,17 +89,10 @@ def _prepared(lines: DataFrame, chunk_lines: int) -> DataFrame:
 
 def _opening_balances(prepared: DataFrame) -> DataFrame:
     """Per file: amount of its first `saldoanterior` line (``has_opening`` flag)."""
-    first = F.min(
-        F.when(F.col("compact") == "saldoanterior", F.struct("line_no", "amount"))
-    )
-    return (
-        prepared.groupBy("file_id")
-        .agg(first.alias("_open"))
-        .select(
-            "file_id",
-            F.col("_open.amount").alias("opening"),
-            F.col("_open").isNotNull().alias("has_opening"),
-        )
+    is_open = F.col("compact") == "saldoanterior"
+    return prepared.groupBy("file_id").agg(
+        F.min_by("amount", F.when(is_open, F.col("line_no"))).alias("opening"),
+        F.coalesce(F.max(is_open), F.lit(False)).alias("has_opening"),
     )
 
 
@@ -165,7 +158,7 @@ def balance_reconciliation(lines: DataFrame) -> DataFrame:
     is_tx = ~F.col("is_balance")
 
     def first_amount(label: str) -> Column:
-        return F.min(F.when(F.col("compact") == label, F.struct("line_no", "amount")))
+        return F.min_by("amount", F.when(F.col("compact") == label, F.col("line_no")))
 
     per_file = p.groupBy("file_id").agg(
         first_amount("saldoanterior").alias("_open"),
@@ -173,8 +166,8 @@ def balance_reconciliation(lines: DataFrame) -> DataFrame:
         F.sum(F.when(is_tx, F.col("amount"))).alias("_tx"),
         F.count(F.when(is_tx & F.col("amount").isNull(), F.lit(1))).alias("n_unparsed"),
     )
-    opening = F.col("_open.amount").cast(TOTAL)
-    closing = F.col("_close.amount").cast(TOTAL)
+    opening = F.col("_open").cast(TOTAL)
+    closing = F.col("_close").cast(TOTAL)
     tx_sum = F.coalesce(F.col("_tx"), F.lit(0)).cast(TOTAL)
     difference = (closing - opening - tx_sum).cast(TOTAL)
     return per_file.select(

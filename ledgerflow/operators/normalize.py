@@ -2,8 +2,9 @@
 
 NFC cannot change a string made only of code points below U+0300 (no
 combining mark, nothing to compose), so such strings - nearly all statement
-text - are cased by Spark's built-in ``upper``/``lower``. Only the rest goes
-through the Arrow-batched NFC UDF.
+text - are cased by Spark's built-in ``upper``/``lower``. Only the rest is
+handed to the Arrow-batched NFC UDF; the other rows reach it as nulls, which
+cross to Python as a validity bitmap and are skipped there.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def with_nfc_case(df: DataFrame, src: str, dst: str, case: str) -> DataFrame:
         builtin, udf = F.lower, nfc_lower
     else:
         raise ValueError(f"case must be 'upper' or 'lower', not {case!r}")
-    stable = F.coalesce(F.col(src).rlike(_NFC_STABLE), F.lit(True))
-    fast = df.filter(stable).withColumn(dst, builtin(F.col(src)))
-    slow = df.filter(~stable).withColumn(dst, udf(F.col(src)))
-    return fast.unionByName(slow)
+    text = F.col(src)
+    stable = F.coalesce(text.rlike(_NFC_STABLE), F.lit(True))
+    rare = udf(F.when(~stable, text))
+    return df.withColumn(dst, F.when(stable, builtin(text)).otherwise(rare))
