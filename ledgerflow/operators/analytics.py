@@ -272,7 +272,7 @@ def outflow_share_by_label(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.col("year").cast("int"),
         "label",
         "outflow",
-        (F.col("outflow").cast("double") / total.cast("double")).alias("share"),
+        F.try_divide(F.col("outflow").cast("double"), total.cast("double")).alias("share"),
     )
 
 

@@ -1,0 +1,44 @@
+"""Frame-level steps shared by the statement jobs.
+
+Statement frames read with their original headers (``Data``,
+``Lançamento``, ...) are renamed to snake_case fields, unused columns are
+dropped (dropping an absent column is a no-op), and statements read
+separately are united by column name.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.schemas import HEADER_TO_FIELD
+
+
+def rename_headers(df: DataFrame) -> DataFrame:
+    """Rename original statement headers to snake_case fields; others stay."""
+    mapping = {c: HEADER_TO_FIELD[c] for c in df.columns if c in HEADER_TO_FIELD}
+    return df.withColumnsRenamed(mapping)
+
+
+def drop_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Drop the named columns; names the frame does not have are ignored."""
+    return df.drop(*[n for n in names if n in df.columns])
+
+
+def union_statements(*frames: DataFrame) -> DataFrame:
+    """UNION ALL by column name; a column missing from a frame is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def comma_to_point(c: Column | str) -> Column:
+    """Replace every decimal comma with a point; thousands dots stay."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.replace(col, F.lit(","), F.lit("."))
+
+
+def trim_text(c: Column | str) -> Column:
+    """Strip leading and trailing U+0020 spaces (tabs and no-break spaces stay)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.trim(col)

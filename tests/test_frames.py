@@ -1,0 +1,25 @@
+"""Frame-level steps: header renames, tolerant drops, union by name."""
+
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.frames import comma_to_point, drop_columns, rename_headers, trim_text, union_statements
+
+
+def test_rename_drop_union(spark):
+    a = spark.createDataFrame([("01/03/2024", "Tarifa", "1", "-1,00")], ["Data", "Lançamento", "N° documento", "Valor"])
+    b = spark.createDataFrame([("Saída", "02/03/2024")], ["Tipo Lançamento", "Data"])
+    a2 = drop_columns(rename_headers(a), "n_documento", "not_there")
+    b2 = rename_headers(b)
+    assert a2.columns == ["data", "lancamento", "valor"]
+    rows = sorted(union_statements(a2, b2).collect(), key=lambda r: r.data)
+    assert [tuple(r) for r in rows] == [
+        ("01/03/2024", "Tarifa", "-1,00", None),
+        ("02/03/2024", None, None, "Saída"),
+    ]
+
+
+def test_comma_and_trim(spark):
+    df = spark.createDataFrame([(" 1.234,56\t",)], "v string")
+    row = df.select(comma_to_point("v").alias("p"), trim_text("v").alias("t")).head()
+    assert row.p == " 1.234.56\t" and row.t == "1.234,56\t"
+    assert df.select(F.length(trim_text("v"))).head()[0] == 9
