@@ -81,12 +81,11 @@ def statement_quality_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     Copies are counted per ``(file_id, line_no)`` first; both aggregations
     combine map-side, so a hot export does not land in one task.
     """
-    per_line = lines.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.first("lancamento", ignorenulls=False).alias("lancamento"),
-        F.first("data", ignorenulls=False).alias("data"),
-        F.first("valor", ignorenulls=False).alias("valor"),
-        F.first("tipo_lancamento", ignorenulls=False).alias("tipo_lancamento"),
+    # Copies of a line are exact, so grouping on the key plus the fields the
+    # checks read yields one row per line together with its number of rows,
+    # in one hash aggregate.
+    per_line = lines.groupBy(*LINE_KEY, "lancamento", "data", "valor", "tipo_lancamento").agg(
+        F.count(F.lit(1)).alias("_rows")
     )
     k = with_line_kind(per_line)
     tx = ~F.col("is_balance")
