@@ -34,8 +34,12 @@ def chunked_distinct_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LI
     The deduplication and every later per-chunk step reuse this one
     partitioning, so they add no further line-level shuffle.
     """
-    chunked = lines.select("file_id", "line_no", "lancamento", "valor").withColumn(
-        "_chunk", _chunk_of(F.col("line_no"), chunk_lines)
+    # The explicit not-null filter matches the one Catalyst infers for the
+    # joins downstream, so every branch shares one shuffle of the lines.
+    chunked = (
+        lines.select("file_id", "line_no", "lancamento", "valor")
+        .filter(F.col("file_id").isNotNull())
+        .withColumn("_chunk", _chunk_of(F.col("line_no"), chunk_lines))
     )
     # Rows equal on (file_id, line_no) are exact copies, so a plain distinct
     # keeps one row per line; its grouping keys include (file_id, _chunk), so
