@@ -195,11 +195,12 @@ def norm_label(c: str = "lancamento") -> Column:
     return collapse_whitespace(c)
 
 
-def approx_amount_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles and 99th percentile of amounts per normalised label.
 
     ``percentile_approx`` merges quantile summaries in the partial
     aggregate, so a label holding most of the lines is not one task's work.
+    ``accuracy=1000`` keeps each estimate's rank within 0.1% of the count.
     """
     tx = transactions(lines).filter(F.col("amount").isNotNull()).withColumn("_lbl", norm_label())
     labelled = with_nfc_case(tx.select("_lbl", "amount"), "_lbl", "label", "lower").filter(

@@ -77,7 +77,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_month_name_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger totals by Portuguese month name and raw direction."""
-    return ledger.month_name_totals(ledger.ledger_lines(_lines(spark, tables_dir)))
+    return ledger.month_name_totals(ledger.ledger_lines(_lines(spark, tables_dir), with_details=False))
 
 
 # Single rules, one row per line.
