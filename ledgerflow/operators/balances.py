@@ -183,3 +183,52 @@ def balance_reconciliation(lines: DataFrame) -> DataFrame:
         "n_unparsed",
         F.coalesce((difference == 0) & (F.col("n_unparsed") == 0), F.lit(False)).alias("reconciled"),
     )
+
+
+def balance_continuity(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each statement's opening balance against the previous month's closing.
+
+    For every account and statement month the latest export (by export time,
+    then file id) stands for the month. A month whose previous calendar
+    month also has a statement gets one row: ``previous_closing`` (the `S A
+    L D O` line of that month), ``opening`` (this month's `Saldo Anterior`),
+    their ``difference`` and ``continuous`` (null when either is unknown).
+    A break means lines are missing between two exports. Lines are reduced
+    to one row per export before any join.
+    """
+    from ledgerflow.operators.lines import prepared_lines
+
+    p = prepared_lines(lines)
+
+    def first_amount(label: str) -> Column:
+        return F.min_by("amount", F.when(F.col("compact") == label, F.col("line_no")))
+
+    per_file = p.groupBy("file_id").agg(
+        first_amount("saldoanterior").alias("opening"), first_amount("saldo").alias("closing")
+    )
+    exports = files.select("file_id", "account_id", F.col("period_start").alias("month"), "exported_at")
+    latest = Window.partitionBy("account_id", "month").orderBy(F.col("exported_at").desc(), F.col("file_id").desc())
+    monthly = (
+        exports.withColumn("_r", F.row_number().over(latest))
+        .filter(F.col("_r") == 1)
+        .join(per_file, "file_id", "left")
+    )
+    by_month = Window.partitionBy("account_id").orderBy("month")
+    prev_month = F.lag("month").over(by_month)
+    prev_closing = F.lag("closing").over(by_month)
+    staged = monthly.select(
+        "account_id",
+        "month",
+        prev_month.alias("_prev_month"),
+        prev_closing.cast(TOTAL).alias("previous_closing"),
+        F.col("opening").cast(TOTAL).alias("opening"),
+    ).filter(F.col("_prev_month") == F.add_months(F.col("month"), -1))
+    difference = (F.col("opening") - F.col("previous_closing")).cast(TOTAL)
+    return staged.select(
+        "account_id",
+        "month",
+        "previous_closing",
+        "opening",
+        difference.alias("difference"),
+        (difference == 0).alias("continuous"),
+    )
