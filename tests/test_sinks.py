@@ -75,3 +75,13 @@ def test_bronze_empty_and_missing_landing(spark, workdir):
     assert not os.path.exists(bronze)
     with pytest.raises(Exception):
         landing_to_bronze(spark, os.path.join(workdir, "missing"), bronze, dt.date(2024, 1, 1), os.path.join(workdir, "m2"))
+
+
+def test_move_is_safe_to_retry(workdir):
+    from ledgerflow.sinks.files import move_file
+
+    src, dst = os.path.join(workdir, "a.xlsx"), os.path.join(workdir, "archive-a.xlsx")
+    _write(src, b"x")
+    move_file(src, dst)
+    move_file(src, dst)
+    assert not os.path.exists(src) and open(dst, "rb").read() == b"x"
