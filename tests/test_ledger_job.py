@@ -26,6 +26,7 @@ def _load(spark, workdir, table):
 
 def test_bad_lines_quarantined_unreadable_reported(spark, workdir):
     landing = os.path.join(workdir, "landing")
+    # The invented golden statement plus made-up lines with a bad amount, a bad date and no label.
     rows = [HEADER] + GOLDEN + [
         ["2/3/2024", "Tarifa", "x", "1", "R$ 5,00", "Saída"],
         ["31/02/2024", "Tarifa", "x", "2", "-1,00", "Saída"],

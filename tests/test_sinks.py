@@ -37,6 +37,7 @@ def _write(path, data):
 
 def test_bronze_copy_keys_hashes_reruns(spark, workdir):
     landing = os.path.join(workdir, "landing")
+    # Made-up landed objects: names as banks and desktops produce them, tiny fake contents.
     files = {
         "Extrato conta corrente - 032024.csv": b"a;b\r\n1;2\r\n",
         "_tmp_upload.csv": b"hidden",
