@@ -140,3 +140,43 @@ def thousands_dot_exposure(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.sum("_changed").cast("bigint").alias("n_changed"),
         F.coalesce(F.sum("_lost_total"), F.lit(0)).cast(TOTAL).alias("lost_total"),
     )
+
+
+_LINE_FIELDS = ["data", "lancamento", "detalhes", "n_documento", "valor", "tipo_lancamento"]
+
+
+def export_fingerprints(lines: DataFrame) -> DataFrame:
+    """Per export: its line count and an order-free fingerprint of its lines.
+
+    The fingerprint adds up a 64-bit hash of each distinct line's six fields
+    (null and empty told apart), so two exports holding the same lines in any
+    order get the same value. Sums combine map-side.
+    """
+    parts = [F.struct(F.col(c).isNull(), F.coalesce(F.col(c), F.lit(""))) for c in _LINE_FIELDS]
+    hashed = distinct_lines(lines, *_LINE_FIELDS).select(
+        "file_id", F.xxhash64(*parts).cast("decimal(38,0)").alias("_h")
+    )
+    return hashed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("_h").alias("fingerprint")
+    )
+
+
+def overlapping_exports(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Account-months with more than one export, and whether the exports agree.
+
+    ``n_versions`` counts the different line contents among the month's
+    exports (an export without lines is one more version); ``identical`` is
+    true when all exports hold the same lines. Lines are reduced to one row
+    per export before the export table is joined.
+    """
+    prints = export_fingerprints(lines)
+    exports = files.select("file_id", "account_id", F.col("period_start").alias("month")).join(
+        prints, "file_id", "left"
+    )
+    version = F.struct(F.coalesce(F.col("n_lines"), F.lit(0)), F.coalesce(F.col("fingerprint"), F.lit(0)))
+    per_month = exports.groupBy("account_id", "month").agg(
+        F.count(F.lit(1)).alias("n_exports"), F.count_distinct(version).alias("n_versions")
+    )
+    return per_month.filter(F.col("n_exports") >= 2).withColumn(
+        "identical", F.col("n_versions") == 1
+    )

@@ -213,6 +213,11 @@ def possible_double_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.possible_double_charges(_lines(spark, tables_dir))
 
 
+def overlapping_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account-months with several exports, and whether they hold the same lines."""
+    return quality.overlapping_exports(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
 def thousands_dot_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.thousands_dot_exposure(_lines(spark, tables_dir), _files(spark, tables_dir))
 
