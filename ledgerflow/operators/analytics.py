@@ -74,7 +74,13 @@ def direction_sign_mismatch(lines: DataFrame) -> DataFrame:
 
 
 def late_postings(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Transactions dated outside their statement's month."""
+    """Transactions dated outside their statement's month.
+
+    Each line needs its export's period, so the dated transaction lines (key
+    and date only) meet the export table directly; Spark broadcasts that
+    table when it measures it small and otherwise joins by ``file_id``, with
+    adaptive skew handling for a very large export.
+    """
     tx = (
         transactions(lines, "data")
         .withColumn("posting_date", parse_date_strict("data"))
