@@ -232,3 +232,21 @@ def balance_continuity(lines: DataFrame, files: DataFrame) -> DataFrame:
         difference.alias("difference"),
         (difference == 0).alias("continuous"),
     )
+
+
+def first_balance_break(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per statement, the first end-of-day balance that stops matching.
+
+    Built on :func:`daily_balance_check`: for each file with at least one
+    daily balance line whose reported amount differs from the opening balance
+    plus the transactions above it, the first such line (``line_no``,
+    ``reported``, ``expected``) and how many daily lines disagree
+    (``n_breaks``). Locates where an export went wrong.
+    """
+    breaks = daily_balance_check(lines, chunk_lines).filter(F.col("matches") == F.lit(False))
+    return breaks.groupBy("file_id").agg(
+        F.min("line_no").alias("line_no"),
+        F.min_by("reported", "line_no").alias("reported"),
+        F.min_by("expected", "line_no").alias("expected"),
+        F.count(F.lit(1)).alias("n_breaks"),
+    )

@@ -126,6 +126,11 @@ def running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.running_balance(_lines(spark, tables_dir))
 
 
+def first_balance_break(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First end-of-day balance line of each statement that does not add up."""
+    return balances.first_balance_break(_lines(spark, tables_dir))
+
+
 def balance_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening balance of each month against the previous month's closing."""
     return balances.balance_continuity(_lines(spark, tables_dir), _files(spark, tables_dir))
