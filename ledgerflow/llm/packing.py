@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.tokens import load_tokenizer, token_ids
+from ledgerflow.llm.tokens import TextEncoder
 
 #: Pieces packed together in one task. A group leaves about one sequence
 #: partly filled, so larger groups gain less than a thousandth.
@@ -53,11 +53,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
             for doc_id, ids in zip(
-                batch["doc_id"].to_pylist(), token_ids(tokenizer, batch["text"].to_pylist(), end_id), strict=True
+                batch["doc_id"].to_pylist(), encoder.ids(batch["text"].to_pylist(), end_id), strict=True
             ):
                 for piece, start in enumerate(range(0, len(ids), max_tokens)):
                     part = ids[start : start + max_tokens]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import rans
-from ledgerflow.llm.tokens import load_tokenizer, token_ids
+from ledgerflow.llm.tokens import TextEncoder
 
 SEGMENT_TOKENS = 1 << 20
 
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer = load_tokenizer(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         number = TaskContext.get().partitionId() << 32  # partitions follow the order of doc_id
         ids: list[np.ndarray] = []
         doc_ids: list[int | None] = []
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             }))
 
         for batch in batches:
-            rows = zip(batch["doc_id"].to_pylist(), token_ids(tokenizer, batch["text"].to_pylist(), end_id), strict=True)
+            rows = zip(batch["doc_id"].to_pylist(), encoder.ids(batch["text"].to_pylist(), end_id), strict=True)
             for doc_id, found in rows:
                 ids.append(found)
                 doc_ids.append(doc_id)

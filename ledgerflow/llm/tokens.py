@@ -5,54 +5,82 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 #: Characters handed to the tokenizer at once; bounds the memory of its result.
 CHUNK_CHARS = 500_000
+#: Words whose ids a task remembers; with more, it starts afresh.
+MEMORY_WORDS = 1_000_000
+#: Written between words that are encoded together; it has one id of its own.
+BETWEEN = "|"
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
-def load_tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
-def _parts(text: str) -> list[str]:
-    """Cut a very long text before single spaces, where no token crosses."""
-    parts, start = [], 0
-    while len(text) - start > CHUNK_CHARS:
-        cut = _BETWEEN_WORDS.search(text, start + CHUNK_CHARS)
-        if cut is None:
-            break
-        parts.append(text[start : cut.start()])
-        start = cut.start()
-    parts.append(text[start:])
-    return parts
-
-
-def token_ids(tokenizer, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
-    """The ids of each text in order, closed by ``end_id``; null counts as empty."""
-    waiting: list[tuple[int, str]] = []  # (index of the text, part)
-    size, first = 0, 0
-
-    def flush(upto: int) -> Iterator[np.ndarray]:
-        ids: list[list[int]] = [[] for _ in range(upto - first)]
-        encoded = tokenizer.encode_batch_fast([part for _, part in waiting], add_special_tokens=False)
-        for (i, _), e in zip(waiting, encoded, strict=True):
-            ids[i - first].extend(e.ids)
-        for x in ids:
-            x.append(end_id)
-            yield np.array(x, dtype=np.uint32)
-
-    for i, text in enumerate(texts):
-        for part in _parts(text or ""):
-            waiting.append((i, part))
-            size += len(part)
-        if size >= CHUNK_CHARS:
-            yield from flush(i + 1)
-            waiting, size, first = [], 0, i + 1
-    yield from flush(len(texts))
+class TextEncoder:
+    """A tokenizer that encodes repeated words once.
+
+    That is right where ids ignore spaces and the case of A-Z, and part a word
+    from a comma or full stop after it, which is tried out first. Other
+    tokenizers get the texts as they are.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._known: dict[str, bytes] = {"": b""}
+        whole, *parts = self._encoded(["Is it  SO, 12 3?\nit's.", "is", "it", "so", ",", "12", "3?", "it's", "."])
+        self._by_word = whole == b"".join(parts)
+        self._between = np.frombuffer(self._encoded([BETWEEN])[0], dtype="<u4")
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _whole(self, text: str) -> bytes:
+        """Encode a text in long parts that begin with a single space, where no token crosses."""
+        cuts = [0]
+        while len(text) - cuts[-1] > CHUNK_CHARS and (space := _BETWEEN_WORDS.search(text, cuts[-1] + CHUNK_CHARS)):
+            cuts.append(space.start())
+        return b"".join(self._encoded([text[a:b]])[0] for a, b in pairwise([*cuts, len(text)]))
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words together, as one call costs more than a word."""
+        ended = [w for w in words if w[-1] in ",." and w[:-1].isalpha()]
+        words = list({w[:-1] for w in ended}.union(words, ",.").difference(ended, self._known))
+        own = [w for w in words if BETWEEN in w] if len(self._between) == 1 else words
+        self._known.update(zip(own, self._encoded(own), strict=True))
+        rest = [w for w in words if w not in self._known]
+        for i in range(0, len(rest), 10_000):
+            some = rest[i : i + 10_000]
+            ids = self._encoded([f" {BETWEEN} ".join(some)])[0]
+            cuts = np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self._between[0]).tolist()
+            ends = [*cuts, len(ids) // 4]
+            starts = [0, *(c + 1 for c in cuts)]
+            self._known.update(zip(some, (ids[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)), strict=True))
+        self._known.update([(w, self._known[w[:-1]] + self._known[w[-1]]) for w in ended])
+
+    def ids(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
+        """The ids of each text in order, closed by ``end_id``; null counts as empty."""
+        end = np.array([end_id], dtype="<u4").tobytes()
+        if not self._by_word:
+            for text in texts:
+                yield np.frombuffer((self._whole(text) if text else b"") + end, dtype="<u4")
+            return
+        first = 0
+        while first < len(texts):
+            split, new, size = [], set(), 0
+            while first < len(texts) and size < CHUNK_CHARS:
+                text = (texts[first] or "").encode("utf-8", "surrogatepass")
+                split.append(text.lower().replace(b"\n", b" ").decode("utf-8", "surrogatepass").split(" "))
+                new.update(split[-1])
+                size += len(text)
+                first += 1
+            if len(self._known) + len(new) > MEMORY_WORDS:
+                self._known = {"": b""}
+            self._learn(list(new.difference(self._known)))
+            for words in split:
+                yield np.frombuffer(b"".join(map(self._known.__getitem__, words)) + end, dtype="<u4")
