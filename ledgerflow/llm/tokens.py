@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -35,6 +36,9 @@ class TextEncoder:
         self._known: dict[str, bytes] = {"": b""}
         whole, *parts = self._encoded(["Is it  SO, 12 3?\nit's.", "is", "it", "so", ",", "12", "3?", "it's", "."])
         self._by_word = whole == b"".join(parts)
+        tried = ["thoroughly", "isnt", "q"]
+        alone = [array("I", [t.id for t in self._tokenizer.model.tokenize(w)]).tobytes() for w in tried]
+        self._plain = alone == self._encoded(tried)
         self._between = np.frombuffer(self._encoded([BETWEEN])[0], dtype="<u4")
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -47,21 +51,35 @@ class TextEncoder:
             cuts.append(space.start())
         return b"".join(self._encoded([text[a:b]])[0] for a, b in pairwise([*cuts, len(text)]))
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words together, as one call costs more than a word."""
-        ended = [w for w in words if w[-1] in ",." and w[:-1].isalpha()]
-        words = list({w[:-1] for w in ended}.union(words, ",.").difference(ended, self._known))
-        own = [w for w in words if BETWEEN in w] if len(self._between) == 1 else words
-        self._known.update(zip(own, self._encoded(own), strict=True))
-        rest = [w for w in words if w not in self._known]
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words: plain ones by the model alone, others together, as a call costs more than a word."""
+        known, other, ended = self._known, [], []
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            start = word[:-1] if word[-1] in ",." else word
+            if start is not word and start.isalpha():
+                ended.append(word)
+                if start in known:
+                    continue
+            else:
+                start = word
+            if self._plain and start.isascii() and start.isalpha():
+                known[start] = array("I", [token.id for token in tokenize(start)]).tobytes()
+            else:
+                other.append(start)
+        other = [*set(other), ",", "."]
+        own = [w for w in other if BETWEEN in w] if len(self._between) == 1 else other
+        known.update(zip(own, self._encoded(own), strict=True))
+        rest = [w for w in other if w not in known]
         for i in range(0, len(rest), 10_000):
             some = rest[i : i + 10_000]
             ids = self._encoded([f" {BETWEEN} ".join(some)])[0]
             cuts = np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self._between[0]).tolist()
             ends = [*cuts, len(ids) // 4]
             starts = [0, *(c + 1 for c in cuts)]
-            self._known.update(zip(some, (ids[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)), strict=True))
-        self._known.update([(w, self._known[w[:-1]] + self._known[w[-1]]) for w in ended])
+            known.update(zip(some, (ids[4 * a : 4 * b] for a, b in zip(starts, ends, strict=True)), strict=True))
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1]]
 
     def ids(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text in order, closed by ``end_id``; null counts as empty."""
@@ -81,6 +99,6 @@ class TextEncoder:
                 first += 1
             if len(self._known) + len(new) > MEMORY_WORDS:
                 self._known = {"": b""}
-            self._learn(list(new.difference(self._known)))
+            self._learn(new.difference(self._known))
             for words in split:
                 yield np.frombuffer(b"".join(map(self._known.__getitem__, words)) + end, dtype="<u4")
