@@ -79,7 +79,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     columns = [c for c in docs.columns if c not in ("n_words", "passages")]
     text_key = F.xxhash64("text")
     read = docs.select(F.col("doc_id").alias("key_id"), text_key.alias("key_text"), words(F.col("text")).alias("words"))
-    parts = [read.select("key_id", "key_text", F.size("words").alias("n_words"), F.lit(None).alias("hit"))]
+    hit_type = f"struct<start:int,length:int,window:string,items:array<{items.schema['item_id'].dataType.simpleString()}>>"
+    parts = [read.select("key_id", "key_text", F.size("words").alias("n_words"), F.lit(None).cast(hit_type).alias("hit"))]
     by_length = item_windows(items, window)
     for size, windows in by_length.items():
         windows = windows.select("hash", F.struct("window", "items").alias("there"))

@@ -107,7 +107,7 @@ def _beginnings(word: str) -> list[str]:
 
 def marker(stems: dict[str, float]) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its features: sums by mark, and the strongest insult."""
-    symbols = {w: (s, 1.0) for s, words in ((REPORT, REPORTS), (NEGATE, NEGATIONS), (PERSON, PERSONS), (THREATEN, THREATS)) for w in words}
+    symbols = {w: (s, SEED_STRENGTH) for s, words in ((REPORT, REPORTS), (NEGATE, NEGATIONS), (PERSON, PERSONS), (THREATEN, THREATS)) for w in words}
     symbols |= {w: (INSULT, SEED_STRENGTH) for w in INSULTS}
     starts = {stem[:3] for stem in stems}
     marks = {m: i for i, m in enumerate(FEATURES)}
