@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import WHITESPACE_CLASS
 
-# A signed decimal number with an optional fractional part.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A signed decimal number with an optional fractional part. `\z` is the very end;
+# `$` would also match before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 _EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 

@@ -21,8 +21,8 @@ MONTHS_PT = [
     "Dezembro",
 ]
 
-_PADDED = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_LOOSE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_PADDED = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_LOOSE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _to_col(c: Column | str) -> Column:

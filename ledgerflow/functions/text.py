@@ -49,7 +49,7 @@ def compact_label(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for an empty or all-U+0020 value, null for null."""
-    return _to_col(c).rlike("^ *$")
+    return _to_col(c).rlike(r"^ *\z")
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -132,3 +132,16 @@ def test_object_key(spark):
     )
     row = df.select(file_name_of("p").alias("n"), dated_object_key("t", file_name_of("p")).alias("k")).head()
     assert (row.n, row.k) == ("_tmp upload.CSV", "09-03-2026/_tmp upload.CSV")
+
+
+def test_a_final_line_break_is_neither_blank_nor_a_number(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.amounts import parse_amount_decimal
+    from ledgerflow.functions.dates import parse_date_lenient
+    from ledgerflow.functions.text import is_blank
+
+    row = spark.range(1).select(
+        is_blank(F.lit(" \n")).alias("blank"), parse_amount_decimal(F.lit("5,00\n")).alias("amount"), parse_date_lenient(F.lit("01/03/2024\n")).alias("date")
+    ).first()
+    assert tuple(row) == (False, None, None)

@@ -71,7 +71,8 @@ def test_ledger_from_workbook(spark, workdir):
     )
     assert load.archived == 1
     assert os.listdir(landing) == []
-    assert os.listdir(os.path.join(workdir, "backup")) == ["Extrato conta corrente - 032024.xlsx"]
+    (load_folder,) = os.listdir(os.path.join(workdir, "backup"))
+    assert os.listdir(os.path.join(workdir, "backup", load_folder)) == ["Extrato conta corrente - 032024.xlsx"]
 
 
 def test_balance_filters_differ(spark):

@@ -41,7 +41,7 @@ def test_bad_lines_quarantined_unreadable_reported(spark, workdir):
     q = sorted((r.source_file, r.row_number, r.reason) for r in load.quarantined.collect())
     assert q == [("a.xlsx", 10, "amount"), ("a.xlsx", 11, "date")]
     assert [r.source_file for r in load.unreadable.collect()] == ["broken.xlsx"]
-    assert sorted(os.listdir(os.path.join(workdir, "backup"))) == ["a.xlsx", "broken.xlsx"]
+    assert sorted(name for _, _, names in os.walk(os.path.join(workdir, "backup")) for name in names) == ["a.xlsx", "broken.xlsx"]
     assert os.listdir(landing) == ["notes.txt"]
 
 
@@ -57,7 +57,7 @@ def test_silver_plan_has_no_shuffle_and_no_python(spark, workdir):
     _write(os.path.join(folder, "a.csv"), csv_statement(GOLDEN))
     plan = silver_job.silver_frame(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
-    # Python reads only each file's first line, into the cached layout table;
-    # no Python step runs per row.
+    # Python reads only each file's first line; the small table of layouts is
+    # broadcast, and no Python step runs per row.
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "InMemoryTableScan" in plan
+    assert "BroadcastHashJoin" in plan
