@@ -42,14 +42,21 @@ _NUMBERS, _SPACE = re.compile(r"[0-9]+"), re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("name", "parent", "path", "score", "skipped", "tag")
+    __slots__ = ("name", "parent", "score", "skipped", "tag")
 
     def __init__(self, tag: str, name: str, parent: _Element | None, skipped: bool):
         self.tag, self.name, self.parent = tag, name, parent
-        self.path = f"{parent.path}/{name}" if parent else name
         self.skipped = skipped
         self.score = 0.0
 
+    @property
+    def path(self) -> str:
+        names, at = [], self
+        while at is not None:
+            names.append(at.name)
+            at = at.parent
+        return "/".join(reversed(names))
+
 
 class _Reader(HTMLParser):
     """Collects blocks of text, each with the element it stands in."""
@@ -63,6 +70,8 @@ class _Reader(HTMLParser):
         self.linked = self.links = 0
 
     def _end_block(self) -> None:
+        if not self.text:
+            return
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             self.blocks.append((self.at, text))
@@ -87,12 +96,13 @@ class _Reader(HTMLParser):
             at = at.parent
         while at.tag in _CLOSES.get(tag, ()):
             at = at.parent
-        given = dict(attrs)
-        marks = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
-        skipped = at.skipped or tag in _SKIPPED or "hidden" in given
-        skipped = skipped or (tag not in _ROOTS and bool(_ASIDE.search(marks)))
-        classes = ".".join(sorted(_NUMBERS.sub("", given.get("class") or "").split()))
-        self.at = _Element(tag, f"{tag}.{classes}" if classes else tag, at, skipped)
+        skipped, name = at.skipped or tag in _SKIPPED, tag
+        if attrs and not skipped:
+            given = dict(attrs)
+            marks = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
+            skipped = "hidden" in given or (tag not in _ROOTS and bool(_ASIDE.search(marks)))
+            name = ".".join([tag, *sorted(_NUMBERS.sub("", given.get("class") or "").split())])
+        self.at = _Element(tag, name, at, skipped)
         self.elements.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
@@ -150,7 +160,8 @@ def extract(html: str | None, paths: list[str]) -> str:
         return [text for element, text in reader.blocks if check(element)]
 
     for path in paths:
-        if blocks := inside(lambda e, path=path: e.path == path):
+        name = path.rpartition("/")[2]
+        if blocks := inside(lambda e, path=path, name=name: e.name == name and e.path == path):
             return " ".join(blocks)
     return " ".join(inside(lambda e: e is best))
 
