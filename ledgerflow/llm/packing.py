@@ -57,7 +57,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
             for doc_id, ids in zip(
-                batch["doc_id"].to_pylist(), encoder.ids(batch["text"].to_pylist(), end_id), strict=True
+                batch["doc_id"].to_pylist(), encoder.ids(batch["text"], end_id), strict=True
             ):
                 for piece, start in enumerate(range(0, len(ids), max_tokens)):
                     part = ids[start : start + max_tokens]

@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             }))
 
         for batch in batches:
-            rows = zip(batch["doc_id"].to_pylist(), encoder.ids(batch["text"].to_pylist(), end_id), strict=True)
+            rows = zip(batch["doc_id"].to_pylist(), encoder.ids(batch["text"], end_id), strict=True)
             for doc_id, found in rows:
                 ids.append(found)
                 doc_ids.append(doc_id)
