@@ -58,7 +58,7 @@ def account_monthly_totals(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def daily_net_flow(lines: DataFrame) -> DataFrame:
     """Net amount and transaction count per account and posting date."""
-    tx = transactions(lines, "account_id", "data").withColumn("posting_date", parse_date_strict("data"))
+    tx = transactions(lines, account_id=F.col("account_id"), posting_date=parse_date_strict("data"))
     return tx.groupBy("account_id", "posting_date").agg(
         F.count(F.lit(1)).alias("n_transactions"),
         _sum_or_zero(F.col("amount")).alias("net"),
@@ -67,7 +67,7 @@ def daily_net_flow(lines: DataFrame) -> DataFrame:
 
 def direction_sign_mismatch(lines: DataFrame) -> DataFrame:
     """Transactions whose direction text contradicts the amount's sign."""
-    tx = transactions(lines, "tipo_lancamento").withColumn("direction", plain_direction("tipo_lancamento"))
+    tx = transactions(lines, direction=plain_direction("tipo_lancamento"))
     a, d = F.col("amount"), F.col("direction")
     wrong = ((d == "entrada") & (a < 0)) | ((d == "saida") & (a > 0))
     return tx.filter(wrong).select("file_id", "line_no", "direction", a.cast(TOTAL).alias("amount"))
@@ -82,8 +82,7 @@ def late_postings(lines: DataFrame, files: DataFrame) -> DataFrame:
     adaptive skew handling for a very large export.
     """
     tx = (
-        transactions(lines, "data")
-        .withColumn("posting_date", parse_date_strict("data"))
+        transactions(lines, posting_date=parse_date_strict("data"))
         .filter(F.col("posting_date").isNotNull())
         .select("file_id", "line_no", "posting_date")
     )
@@ -99,12 +98,6 @@ def late_postings(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def with_counterparty(tx: DataFrame) -> DataFrame:
-    """Add ``counterparty``: details without the time prefix, NFC upper-cased."""
-    raw = tx.withColumn("_cp", counterparty_text("detalhes"))
-    return with_nfc_case(raw, "_cp", "counterparty", "upper").drop("_cp")
-
-
 def top_counterparties(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` counterparties with the largest total outflow per account.
 
@@ -114,7 +107,7 @@ def top_counterparties(lines: DataFrame, n: int = 5) -> DataFrame:
     Spark evaluates per partition before the final shuffle.
     """
     a = F.col("amount")
-    out = transactions(lines, "account_id", "detalhes").filter(a < 0).withColumn("_cp", counterparty_text("detalhes"))
+    out = transactions(lines, account_id=F.col("account_id"), _cp=counterparty_text("detalhes")).filter(a < 0)
     per_raw = (
         out.filter(F.col("_cp").isNotNull())
         .groupBy("account_id", "_cp")
@@ -182,8 +175,9 @@ def approx_distinct_counterparties(lines: DataFrame, files: DataFrame, lg_config
     shuffled and no line-level row meets the join. ``lg_config_k=12`` gives
     about 1.6% standard error.
     """
-    tx = transactions(lines, "detalhes").select("file_id", "detalhes")
-    named = with_counterparty(tx)
+    # Different raw texts of an export are few next to its lines; only they are normalised.
+    raw = transactions(lines, _cp=counterparty_text("detalhes")).select("file_id", "_cp").distinct()
+    named = with_nfc_case(raw, "_cp", "counterparty", "upper")
     per_file = named.groupBy("file_id").agg(
         F.hll_sketch_agg("counterparty", lg_config_k).alias("_sketch")
     )
@@ -208,10 +202,9 @@ def approx_amount_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame
     aggregate, so a label holding most of the lines is not one task's work.
     ``accuracy=1000`` keeps each estimate's rank within 0.1% of the count.
     """
-    tx = transactions(lines).filter(F.col("amount").isNotNull()).withColumn("_lbl", norm_label())
-    labelled = with_nfc_case(tx.select("_lbl", "amount"), "_lbl", "label", "lower").filter(
-        F.col("label").isNotNull()
-    )
+    # Nulls go before the label is normalised: a filter on the result would run that step twice.
+    tx = transactions(lines, _lbl=norm_label()).filter(F.col("amount").isNotNull() & F.col("_lbl").isNotNull())
+    labelled = with_nfc_case(tx.select("_lbl", "amount"), "_lbl", "label", "lower")
     q = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.99], accuracy)
     agg = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(
@@ -228,7 +221,7 @@ def branch_totals(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     table.
     """
     a = F.col("amount")
-    per_account = transactions(lines, "account_id").groupBy("account_id").agg(
+    per_account = transactions(lines, account_id=F.col("account_id")).groupBy("account_id").agg(
         F.sum(_inflow(a)).alias("_in"), F.sum(_outflow(a)).alias("_out")
     )
     acc = accounts.select("account_id", "branch", F.upper(F.trim("holder_type")).alias("holder_type"))
@@ -265,7 +258,7 @@ def statement_month_gaps(files: DataFrame) -> DataFrame:
 def outflow_share_by_label(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each normalised label's share of an account's yearly outflow."""
     a = F.col("amount")
-    out = transactions(lines).filter(a < 0).withColumn("_lbl", norm_label())
+    out = transactions(lines, _lbl=norm_label()).filter(a < 0)
     per_file = out.groupBy("file_id", "_lbl").agg(F.sum(-a).alias("_out"))
     years = files.select("file_id", "account_id", F.year("period_start").alias("year"))
     joined = per_file.join(years, "file_id")
@@ -286,7 +279,7 @@ def outflow_share_by_label(lines: DataFrame, files: DataFrame) -> DataFrame:
 def hourly_activity(lines: DataFrame) -> DataFrame:
     """Transaction counts and amounts by hour printed in the details."""
     a = F.col("amount")
-    tx = transactions(lines, "detalhes").withColumn("hour", detail_hour("detalhes"))
+    tx = transactions(lines, hour=detail_hour("detalhes"))
     direction = F.when(a > 0, F.lit("in")).when(a < 0, F.lit("out"))
     picked = tx.withColumn("direction", direction).filter(
         F.col("hour").isNotNull() & F.col("direction").isNotNull()

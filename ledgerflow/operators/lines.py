@@ -8,7 +8,7 @@ line number, so nothing else is ever deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import parse_amount_exact
@@ -57,6 +57,12 @@ def prepared_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return with_line_kind(base).withColumn("amount", parse_amount_exact("valor"))
 
 
-def transactions(lines: DataFrame, *columns: str) -> DataFrame:
-    """Distinct transaction lines (balance lines removed) with ``amount``."""
-    return prepared_lines(lines, *columns).filter(~F.col("is_balance"))
+def transactions(lines: DataFrame, **values: Column) -> DataFrame:
+    """Distinct transaction lines (balance lines removed): key, ``amount`` and ``values``.
+
+    ``values`` are computed from the raw fields before repeated rows are
+    dropped, so the shuffle moves short typed values instead of raw text.
+    """
+    kept = with_line_kind(lines).filter(~F.col("is_balance"))
+    computed = [value.alias(name) for name, value in values.items()]
+    return kept.select(*LINE_KEY, parse_amount_exact("valor").alias("amount"), *computed).distinct()
