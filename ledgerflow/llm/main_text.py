@@ -4,13 +4,16 @@ Each page scores its containers by the text that stands in them outside links
 and votes for the best, named by its path of tags and classes without numbers.
 Votes are counted by host, and every page is then read from the container at its
 host's winning path; a page without it uses the next path, or at last its own
-best container. Menus, adverts, comments and the like are left out everywhere.
+best container. From there the text is widened to the whole article: to the
+enclosing <article> or <main>, and to text around it that isn't mostly links, so
+titles, leads and sections beside the container stay. Menus, adverts, comments
+and the like are left out everywhere.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,6 +33,8 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ROOTS = frozenset(("html", "body", "main", "article"))
+#: Lists that are left out whole when they are mostly links, also the entry for the open page.
+_LISTS = frozenset(("ul", "ol", "dl"))
 #: Tags that end an open element of the second kind when they start.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Words in a class, id or role that mark what isn't part of the article.
@@ -64,7 +69,7 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.top = self.at = _Element("", "", None, False)
-        self.blocks: list[tuple[_Element, str]] = []
+        self.blocks: list[tuple[_Element, str, int]] = []  # with the length outside links less that inside
         self.elements: list[_Element] = []
         self.text: list[str] = []
         self.linked = self.links = 0
@@ -74,12 +79,8 @@ class _Reader(HTMLParser):
             return
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.blocks.append((self.at, text))
-            free = max(0, len(text) - 2 * self.linked)
-            for share, element in zip((1.0, 0.5), (self.at.parent, self.at.parent and self.at.parent.parent), strict=True):
-                if element is not None:
-                    element.score += share * free
-            self.at.score += 0.75 * free  # text right in a container counts for it, too
+            free = len(text) - 2 * self.linked
+            self.blocks.append((self.at, text, free))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,11 +97,12 @@ class _Reader(HTMLParser):
             at = at.parent
         while at.tag in _CLOSES.get(tag, ()):
             at = at.parent
-        skipped, name = at.skipped or tag in _SKIPPED, tag
+        heading = tag == "header" and _article(at) is not None  # an article's own header holds its title
+        skipped, name = at.skipped or (tag in _SKIPPED and not heading), tag
         if attrs and not skipped:
             given = dict(attrs)
             marks = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
-            skipped = "hidden" in given or (tag not in _ROOTS and bool(_ASIDE.search(marks)))
+            skipped = "hidden" in given or (tag not in _ROOTS and not heading and bool(_ASIDE.search(marks)))
             name = ".".join([tag, *sorted(_NUMBERS.sub("", given.get("class") or "").split())])
         self.at = _Element(tag, name, at, skipped)
         self.elements.append(self.at)
@@ -125,6 +127,19 @@ class _Reader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        for at, _, free in self.blocks:
+            free = max(0, free)
+            at.score += 0.75 * free  # text right in a container counts for it, too
+            for share, element in zip((1.0, 0.5), (at.parent, at.parent and at.parent.parent), strict=True):
+                if element is not None:
+                    element.score += share * free
+
+
+def _article(e: _Element | None) -> _Element | None:
+    """The nearest <article> or <main> around an element, or itself."""
+    while e is not None and e.tag not in ("article", "main"):
+        e = e.parent
+    return e
 
 
 def _read(html: str | None) -> tuple[_Reader, _Element]:
@@ -140,30 +155,51 @@ def best_path(html: str | None) -> str | None:
     return best.path if best.score > 0 else None
 
 
-def extract(html: str | None, paths: list[str]) -> str:
-    """The blocks in the containers at the first path that has text, else in the page's best one."""
-    reader, best = _read(html)
-
-    def inside(accepts: Callable[[_Element], bool]) -> list[str]:
-        known: dict[int, bool] = {}
+def _whole_article(reader: _Reader, found: list[_Element]) -> str:
+    """The text in ``found`` and what belongs to it.
 
-        def check(e: _Element | None) -> bool:
-            chain = []
-            while e is not None and id(e) not in known and not accepts(e):
-                chain.append(e)
-                e = e.parent
-            found = e is not None and known.get(id(e), True)
-            for x in chain:
-                known[id(x)] = found
-            return found
+    All text of the nearest <article> or <main> around an element belongs to it.
+    Further out, up to <main> if there is one, parts do that aren't mostly links.
+    """
+    whole, around = set(), set()
+    for e in found:
+        at = _article(e) or e
+        whole.add(at)
+        while at.tag != "main" and at.parent is not None and at.parent not in around:
+            at = at.parent
+            around.add(at)
+    free = dict.fromkeys([reader.top, *reader.elements], 0)
+    for at, text, length in reader.blocks:
+        free[at] += len(text) if at.tag == "h1" else length  # titles often link to their own page
+    for e in reversed(reader.elements):
+        free[e.parent] += free[e]
+    open_ = {reader.top} & around
+    for e in reader.elements:
+        if e in whole or e.parent in whole:
+            whole.add(e)
+        elif e in around:
+            open_.add(e)
+        elif e.parent in open_:
+            if free[e] > 0:
+                whole.add(e)
+            elif e.tag not in _LISTS:
+                open_.add(e)
+    return " ".join(text for at, text, length in reader.blocks if at in whole or (at in open_ and length > 0))
 
-        return [text for element, text in reader.blocks if check(element)]
 
+def extract(html: str | None, paths: list[str]) -> str:
+    """The article around the containers at the first path that has text, else around the page's best one."""
+    reader, best = _read(html)
+    filled = set()
+    for at, _, _ in reader.blocks:
+        while at is not None and at not in filled:
+            filled.add(at)
+            at = at.parent
     for path in paths:
         name = path.rpartition("/")[2]
-        if blocks := inside(lambda e, path=path, name=name: e.name == name and e.path == path):
-            return " ".join(blocks)
-    return " ".join(inside(lambda e: e is best))
+        if found := [e for e in reader.elements if e.name == name and e in filled and e.path == path]:
+            return _whole_article(reader, found)
+    return _whole_article(reader, [best])
 
 
 def _host(url: Column) -> Column:
