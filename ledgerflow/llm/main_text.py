@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,22 +38,43 @@ _ROOTS = frozenset(("html", "body", "main", "article"))
 _LISTS = frozenset(("ul", "ol", "dl"))
 #: Tags that end an open element of the second kind when they start.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-#: Words in a class, id or role that mark what isn't part of the article.
-_ASIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|gdpr|comments?|disqus|replies|respond"
-    r"|sidebar|navigation|nav|navbar|menu|breadcrumbs?|footer|header|masthead|share|sharing|social|related|recommended|newsletter|subscribe"
-    r"|signup|popup|modal|pagination|toolbar|search|contentinfo|complementary)(?:$|[\s_-])"
+#: Words in a class, id or role that mark what isn't part of the article: other
+#: people's text, which can be longer than the article, and parts of the layout.
+_OTHERS, _LAYOUT = (
+    re.compile(rf"(?i)(?:^|[_-])(?:{words})(?:$|[_-])")
+    for words in (
+        r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|notices?|gdpr|comments?|disqus|replies|respond"
+        r"|related|recommended|newsletter|subscribe|signup|popup|modal|footer|contentinfo",
+        r"banner|sidebar|navigation|nav|navbar|menu|breadcrumbs?|header|masthead|share|sharing|social|pagination|toolbar|search|complementary",
+    )
+)
+#: Names that hold such a word but tell of the page's state, or of the article's own heading.
+_UNMARKED = re.compile(
+    r"(?i)(?:.*[_-])?(?:has|with|without|no)[_-].*|.*[_-](?:open|closed)|(?:article|content|entry|page|post|section|story)[_-]+header"
 )
 _NUMBERS, _SPACE = re.compile(r"[0-9]+"), re.compile(r"\s+")
 
 
+@lru_cache(maxsize=10_000)
+def _mark(names: str) -> re.Pattern[str] | None:
+    """Which kind of words, if any, marks an element of these names."""
+    words = [w for w in names.split() if not _UNMARKED.fullmatch(w)]
+    return next((kind for kind in (_OTHERS, _LAYOUT) if any(map(kind.search, words))), None)
+
+
 class _Element:
-    __slots__ = ("name", "parent", "score", "skipped", "tag")
+    __slots__ = ("articles", "free", "mark", "name", "parent", "score", "skipped", "tag", "titles", "within")
 
-    def __init__(self, tag: str, name: str, parent: _Element | None, skipped: bool):
+    def __init__(self, tag: str, name: str, parent: _Element | None, skipped: bool, mark: re.Pattern[str] | None = None):
         self.tag, self.name, self.parent = tag, name, parent
-        self.skipped = skipped
+        self.skipped, self.mark = skipped, mark
         self.score = 0.0
+        #: Unlinked text, articles and titles inside, without those in other people's text.
+        self.free = 0
+        self.articles = int(mark is None and tag in ("article", "main"))
+        self.titles = int(tag == "h1")
+        #: The element that counts as the whole page for this one.
+        self.within = self
 
     @property
     def path(self) -> str:
@@ -81,6 +103,7 @@ class _Reader(HTMLParser):
         if text:
             free = len(text) - 2 * self.linked
             self.blocks.append((self.at, text, free))
+            self.at.free += max(0, free)
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,13 +121,13 @@ class _Reader(HTMLParser):
         while at.tag in _CLOSES.get(tag, ()):
             at = at.parent
         heading = tag == "header" and _article(at) is not None  # an article's own header holds its title
-        skipped, name = at.skipped or (tag in _SKIPPED and not heading), tag
+        skipped, name, mark = at.skipped or (tag in _SKIPPED and not heading), tag, None
         if attrs and not skipped:
             given = dict(attrs)
-            marks = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
-            skipped = "hidden" in given or (tag not in _ROOTS and not heading and bool(_ASIDE.search(marks)))
+            mark = None if heading else _mark(" ".join(given.get(a) or "" for a in ("class", "id", "role")))
+            skipped = "hidden" in given
             name = ".".join([tag, *sorted(_NUMBERS.sub("", given.get("class") or "").split())])
-        self.at = _Element(tag, name, at, skipped)
+        self.at = _Element(tag, name, at, skipped, mark)
         self.elements.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
@@ -127,6 +150,8 @@ class _Reader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        self._skip_marked()
+        self.blocks = [block for block in self.blocks if not block[0].skipped]
         for at, _, free in self.blocks:
             free = max(0, free)
             at.score += 0.75 * free  # text right in a container counts for it, too
@@ -134,6 +159,25 @@ class _Reader(HTMLParser):
                 if element is not None:
                     element.score += share * free
 
+    def _skip_marked(self) -> None:
+        """Skip marked elements, unless the article itself stands in them."""
+        for e in reversed(self.elements):  # what is inside comes first
+            if e.mark is not _OTHERS or e.tag in _ROOTS:
+                e.parent.free += e.free
+                e.parent.articles += e.articles
+                e.parent.titles += e.titles
+        for e in self.elements:
+            page = e.within = e.parent.within
+            e.skipped = e.skipped or e.parent.skipped
+            if e.skipped or e.mark is None or e.tag in _ROOTS:
+                continue
+            if e.mark is _LAYOUT:
+                e.skipped = not (0 < e.articles == page.articles or 2 * e.free > page.free)
+            elif (e.articles or e.titles) and not (page.articles or page.titles) and e.free > page.free:
+                e.within = e
+            else:
+                e.skipped = True
+
 
 def _article(e: _Element | None) -> _Element | None:
     """The nearest <article> or <main> around an element, or itself."""
