@@ -26,12 +26,17 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
 WINDOW = 20
 #: Character classes from narrow to wide, with the bits a character that a window must reach.
+#: Of random strings of 20 letters and digits, about 2 in 100 stay below, also in base32.
 CLASSES = (
     (re.compile(r"[0-9a-fA-F-]+"), 3.0),
+    (re.compile(r"[A-Z0-9]+"), 3.4),
+    (re.compile(r"[a-z0-9]+"), 3.4),
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r"[A-Za-z0-9+/=_-]+"), 3.9),
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/=_-]{20,}")
+#: Strings inside a candidate, such as the value of ``seed=...`` or what follows a prefix.
+_PART = re.compile(r"[A-Za-z0-9]{20,}")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 
 #: Strings that look random but are public: UUIDs, checksums named as such, placeholders, paths.
@@ -40,6 +45,7 @@ ALLOWED = (
     re.compile(r"(?i)(sha(1|256|384|512)|md5)[-=].*"),
     re.compile(r"(?i).*(example|sample|placeholder|changeme|x{6}|0{8}|123456789).*"),
     re.compile(r"/?(?:[A-Za-z]{2,}[0-9]{0,4}[/_=-]+)+[A-Za-z]{2,}[0-9]{0,4}/?"),  # joined words: paths, slugs
+    re.compile(r"[a-z]+[0-9]{1,4}"),  # words written together, with a number
 )
 
 _PLOGP = [0.0] + [n / WINDOW * math.log2(n / WINDOW) for n in range(1, WINDOW + 1)]
@@ -67,7 +73,9 @@ def _is_random(text: str) -> bool:
         return False
     if any(allowed.fullmatch(text) for allowed in ALLOWED):
         return False
-    return next(highest_entropy(text) >= bits for chars, bits in CLASSES if chars.fullmatch(text))
+    if next(highest_entropy(text) >= bits for chars, bits in CLASSES if chars.fullmatch(text)):
+        return True
+    return any(part != text and _is_random(part) for part in _PART.findall(text))
 
 
 def find_credentials(text: str) -> list[Span]:
