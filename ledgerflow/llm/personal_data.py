@@ -10,8 +10,9 @@ find in the plain text is reported at its place in the original.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -66,21 +67,24 @@ class Mapped:
     starts: list[int]
     ends: list[int]
 
-    def rewrite(self, pattern: re.Pattern[str], write: Callable[[re.Match[str]], str]) -> Mapped:
-        """Replace matches; what is written stands for the whole match."""
+    def replace(self, edits: Iterable[tuple[int, int, str]]) -> Mapped:
+        """Write a text from start to end of each edit; it stands for all that was there."""
         parts, starts, ends, done = [], [], [], 0
-        for m in pattern.finditer(self.text):
-            new = write(m)
-            if new == m[0]:
+        for a, b, new in edits:
+            if new == self.text[a:b]:
                 continue
-            parts += [self.text[done : m.start()], new]
-            starts += self.starts[done : m.start()] + [self.starts[m.start()]] * len(new)
-            ends += self.ends[done : m.start()] + [self.ends[m.end() - 1]] * len(new)
-            done = m.end()
+            parts += [self.text[done:a], new]
+            starts += self.starts[done:a] + [self.starts[a]] * len(new)
+            ends += self.ends[done:a] + [self.ends[b - 1]] * len(new)
+            done = b
         if not done:
             return self
         return Mapped("".join(parts) + self.text[done:], starts + self.starts[done:], ends + self.ends[done:])
 
+    def rewrite(self, pattern: re.Pattern[str], write: Callable[[re.Match[str]], str]) -> Mapped:
+        """Replace the matches of a pattern."""
+        return self.replace((m.start(), m.end(), write(m)) for m in pattern.finditer(self.text))
+
 
 #: Letters that look like ASCII ones, each above its twin.
 _LOOKALIKES = str.maketrans(
@@ -99,24 +103,26 @@ _DIGIT_WORDS = {
     ))
     for w in words.split()
 }
-_DIGIT_WORD = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + "|[0-9]+)"
-#: Seven or more digits in a row of which some are words; one "plus" may lead.
-_SPELLED = re.compile(rf"(?i)\b(?:plus[\s,-]+)?{_DIGIT_WORD}(?:[\s,-]+{_DIGIT_WORD}){{6,}}\b")
-_SPELLED_PART = re.compile(r"(?i)[^\W\d_]+|[0-9]+")
+_WORD = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + ")"
+_NUMBER = rf"(?:{_WORD}|[0-9]+)"
+_POINT = r"(?:\.|\s+(?:dot|punkt|point|punto)\s+)"
+#: Numbers in a row, as digits or words, with or without points between them; one "plus" may lead.
+_SPELLED = re.compile(rf"(?i)\b(?:plus[\s,-]+)?{_NUMBER}(?:(?:{_POINT}|[\s,-]+){_NUMBER}\b)+")
+_SPELLED_PART = re.compile(r"(?i)[^\W\d_]+|[0-9]+|\.")
 
 _OPEN, _CLOSE = r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
 _AT_SIGN = re.compile(rf"(?i){_OPEN}(?:at|ät|arroba|@){_CLOSE}")
 _DOT_SIGN = re.compile(rf"(?i){_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}")
 #: Bare words count only together: "name at host dot tld".
 _SPOKEN = re.compile(
-    r"(?i)(?<![A-Za-z0-9._%+-])[a-z0-9._%+-]+\s+(?:at|arroba|@)\s+[a-z0-9-]+(?:\s+(?:dot|punkt|point|punto)\s+[a-z0-9-]+)+"
+    rf"(?i)(?<![A-Za-z0-9._%+-])[a-z0-9._%+-]+\s+(?:at|arroba|@)\s+(?!{_NUMBER}(?:{_POINT}{_NUMBER}){{3}}\b)[a-z0-9-]+(?:\s+(?:dot|punkt|point|punto)\s+[a-z0-9-]+)+"
     r"|[a-z0-9._%+-]+@[a-z0-9-]+(?:\s+(?:dot|punkt|point|punto)\s+[a-z0-9-]+)+"
 )
 _SPOKEN_AT, _SPOKEN_DOT = re.compile(r"(?i)\s+(?:at|arroba|@)\s+"), re.compile(r"(?i)\s+(?:dot|punkt|point|punto)\s+")
 
 _DISGUISE = re.compile(
     rf"(?i)[Ͱ-ԯ！-～­​-‏⁠﻿]|[(\[{{<]\s*(?:at|ät|arroba|@|dot|punkt|point|punto|\.)\s*[)\]}}>]"
-    rf"|\s(?:dot|punkt|point|punto)\s|\b{_DIGIT_WORD}[\s,-]+{_DIGIT_WORD}[\s,-]+{_DIGIT_WORD}\b"
+    rf"|\s(?:dot|punkt|point|punto)\s|\b(?:{_WORD}[\s,.-]+{_NUMBER}|[0-9]+[\s,.-]+{_WORD})\b"
 )
 
 
@@ -125,11 +131,35 @@ def _as_ascii(m: re.Match[str]) -> str:
     return chr(code - 0xFEE0) if code >= 0xFF01 else m[0].translate(_LOOKALIKES)
 
 
-def _as_digits(m: re.Match[str]) -> str:
-    words = _SPELLED_PART.findall(m[0].lower())
-    if all(w.isdigit() for w in words):
-        return m[0]
-    return "".join("+" if w == "plus" else _DIGIT_WORDS.get(w, w) for w in words)
+def _written(word: str) -> str:
+    word = word.lower()
+    return _DIGIT_WORDS.get(word) or (word if word.isdigit() else "+" if word == "plus" else ".")
+
+
+def _as_digits(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that write spelled numbers as digits.
+
+    Single digits are joined. Longer numbers and those after a comma stay apart by
+    a space, which cards and phone numbers may have, and so does what can't be in
+    one part of an IP address.
+    """
+    for m in _SPELLED.finditer(text):
+        if not re.search(r"[^\W\d_]", m[0]):
+            continue
+        parts = list(_SPELLED_PART.finditer(text, m.start(), m.end()))
+        new = [_written(p[0]) for p in parts]
+        gaps = ["", *(text[p.end() : q.start()] for p, q in pairwise(parts))]
+        apart = {i for i in range(1, len(new)) if (new[i - 1] + new[i]).isdigit() and (len(new[i - 1] + new[i]) > 2 or "," in gaps[i])}
+        for point in (i for i, word in enumerate(new) if word == "."):
+            first = point - 1
+            while first > max(0, point - 3) and first not in apart and new[first - 1].isdigit() and int("".join(new[first - 1 : point])) <= 255:
+                first -= 1
+            if first > 0 and new[first - 1].isdigit():
+                apart.add(first)
+        for i, part in enumerate(parts):
+            if gaps[i]:
+                yield parts[i - 1].end(), part.start(), " " if i in apart else ""
+            yield part.start(), part.end(), new[i]
 
 
 def undisguised(text: str) -> Mapped:
@@ -138,7 +168,7 @@ def undisguised(text: str) -> Mapped:
     plain = plain.rewrite(_INVISIBLE, lambda m: "").rewrite(_FOREIGN, _as_ascii)
     plain = plain.rewrite(_AT_SIGN, lambda m: "@").rewrite(_DOT_SIGN, lambda m: ".")
     plain = plain.rewrite(_SPOKEN, lambda m: _SPOKEN_DOT.sub(".", _SPOKEN_AT.sub("@", m[0])))
-    return plain.rewrite(_SPELLED, _as_digits)
+    return plain.replace(_as_digits(plain.text))
 
 
 def find_personal_data(text: str) -> list[Span]:
