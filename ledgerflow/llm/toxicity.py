@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled rows of each class that a model is fitted on, at most.
@@ -138,6 +138,15 @@ def marker(stems: dict[str, float]) -> Callable[[str | None], np.ndarray]:
     return features
 
 
+def sample_labels(known: DataFrame) -> DataFrame:
+    """At most ``SAMPLE_PER_CLASS`` rows of each class, the first by a hash of ``doc_id``.
+
+    Each task keeps only its own first rows, so no task sorts all labels of a class.
+    """
+    clean, toxic = (known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for c in (0, 1))
+    return clean.unionByName(toxic)
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the documents' texts.
 
@@ -146,10 +155,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     weights. Without labels of both classes the model is the word list with its
     preset weights.
     """
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    sample = known.withColumn("pick", F.row_number().over(by_hash)).filter(F.col("pick") <= SAMPLE_PER_CLASS).drop("pick")
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # a row per sampled label
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample_labels(known)), "doc_id")  # a row per sampled label
     for_weights = F.pmod(F.xxhash64(F.lit("weights"), "doc_id"), F.lit(10)) >= 7
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
