@@ -13,7 +13,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import credentials, decontamination, line_dedup, main_text, near_duplicates, nearest, packing, personal_data, token_files, toxicity
+from ledgerflow.llm import (
+    centroids, credentials, decontamination, hard_negatives, jaccard_join, line_dedup, main_text, near_duplicates, nearest, packing,
+    personal_data, token_files, toxicity,
+)
 from ledgerflow.llm.storage import new_path
 from ledgerflow.sources.tables import read_table
 
@@ -27,6 +30,12 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def _steps() -> Column:
+    """Components in steps of 1/256; null where one is null or not finite."""
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.when(~odd, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 best matches of every 50th vector, on components in steps of 1/256."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
@@ -120,3 +129,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = main_text.with_main_text(read_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """40 clusters of all vectors with 64 components, in steps of 1/256."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), _steps().alias("vector"))
+    found = centroids.cluster_vectors(vectors, k=40, rounds=5, seed="2", size=64)
+    listed = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2(listed, 256).alias("centroid_sha256")
+    )
+
+
+def hard_negative_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every 50th vector; a seventh of the labels are taken to be one class off."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), _steps().alias("vector"))
+    return hard_negatives.mine(vectors, F.col("id") % 50 == 0, positives=5, negatives=3, low=50, high=95)
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents joined with all others that share four fifths of their five-word shingles."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return jaccard_join.with_components(docs).select("doc_id", "n_shingles", "component_id")
