@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import dated_object_key
 from ledgerflow.sinks.files import COPY_SCHEMA, copy_batches
+from ledgerflow.sources.files import storage_settings
 from ledgerflow.sources.listing import list_folder
 
 
@@ -35,6 +36,6 @@ def landing_to_bronze(
     """
     listing = list_folder(spark, landing)
     keyed = listing.select("path", dated_object_key(F.lit(run_date), F.col("file_name")).alias("key"))
-    manifest = keyed.mapInArrow(copy_batches(bronze_root), COPY_SCHEMA)
+    manifest = keyed.mapInArrow(copy_batches(bronze_root, storage_settings(spark)), COPY_SCHEMA)
     manifest.write.mode("overwrite").parquet(manifest_path)
     return spark.read.parquet(manifest_path)

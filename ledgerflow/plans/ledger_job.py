@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from ledgerflow.operators.ledger import exclude_balance_rows, ledger_projection,
 from ledgerflow.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerflow.sinks.files import MOVE_SCHEMA, move_batches
 from ledgerflow.sinks.ledger_table import DEFAULT_TABLE, append_rows, create_ledger_table, register_view
+from ledgerflow.sources.files import storage_settings
 from ledgerflow.sources.listing import list_folder
 from ledgerflow.sources.workbook import XLSX_PATTERN, read_workbooks, unreadable_workbooks, workbook_lines
 
@@ -66,9 +66,9 @@ def workbooks_to_ledger(
     """
     create_ledger_table(spark, table, table_location)
     listing = list_folder(spark, landing).filter(F.col("file_name").rlike(XLSX_PATTERN))
-    listing = listing.persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed, so that a file landing meanwhile is never archived unread.
+    listing = listing.checkpoint()
     if listing.isEmpty():
-        listing.unpersist()
         return LedgerLoad(
             empty_ledger(spark),
             spark.createDataFrame([], "source_file string, row_number long, reason string, valor string, data string"),
@@ -78,11 +78,12 @@ def workbooks_to_ledger(
     # A reliable checkpoint cuts the lineage back to the landing files, so
     # the results stay readable after the files are archived and survive
     # lost executors.
-    decoded = read_workbooks(spark, landing, listing).checkpoint(eager=True)
+    decoded = read_workbooks(spark, listing).checkpoint(eager=True)
     rows, bad = ledger_rows(workbook_lines(decoded))
     register_view(rows, "ledger_load")
     append_rows(spark, rows, table)
     bad.write.mode("append").parquet(quarantine_path)
-    archived = listing.select("path", "file_name").mapInArrow(move_batches(archive), MOVE_SCHEMA).count()
-    listing.unpersist()
+    archived = listing.select("path", "file_name").mapInArrow(
+        move_batches(archive, settings=storage_settings(spark)), MOVE_SCHEMA
+    ).count()
     return LedgerLoad(rows.select(*LEDGER_COLUMNS), bad, unreadable_workbooks(decoded), archived)
