@@ -287,3 +287,32 @@ def hourly_activity(lines: DataFrame) -> DataFrame:
     return picked.groupBy("hour", "direction").agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum(a).cast(TOTAL).alias("total")
     )
+
+
+def _payments(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Outflows by export and counterparty text: account, month, count and sum."""
+    a = F.col("amount")
+    out = transactions(lines, _cp=counterparty_text("detalhes")).filter((a < 0) & F.col("_cp").isNotNull())
+    per_file = out.groupBy("file_id", "_cp").agg(F.sum(-a).alias("_out"), F.count(F.lit(1)).alias("_n"))
+    months = files.select("file_id", "account_id", F.trunc("period_start", "month").alias("month"))
+    return with_nfc_case(per_file.join(months, "file_id"), "_cp", "counterparty", "upper")
+
+
+def recurring_payments(lines: DataFrame, files: DataFrame, min_months: int = 3) -> DataFrame:
+    """Counterparties that an account paid in ``min_months`` calendar months in a row or more.
+
+    One row per unbroken run of months; a counterparty can have several.
+    """
+    who = ["account_id", "counterparty"]
+    monthly = _payments(lines, files).groupBy(*who, "month").agg(F.sum("_out").alias("_out"), F.sum("_n").alias("_n"))
+    # Within a run, the number of the month grows as fast as its place among the months with payments.
+    number = F.year("month") * 12 + F.month("month")
+    place = F.row_number().over(Window.partitionBy(*who).orderBy("month"))
+    runs = monthly.withColumn("_run", number - place).groupBy(*who, "_run").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("n_months"),
+        F.sum("_n").alias("n_payments"),
+        F.sum("_out").cast(TOTAL).alias("outflow"),
+    )
+    return runs.filter(F.col("n_months") >= min_months).drop("_run")

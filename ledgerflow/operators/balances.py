@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lines import with_line_kind
 from ledgerflow.functions.amounts import parse_amount_exact
+from ledgerflow.functions.dates import parse_date_strict
+from ledgerflow.operators.lines import with_line_kind
 from ledgerflow.schemas import TOTAL
 
 DEFAULT_CHUNK_LINES = 1 << 16
@@ -250,3 +251,40 @@ def first_balance_break(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
         F.min_by("expected", "line_no").alias("expected"),
         F.count(F.lit(1)).alias("n_breaks"),
     )
+
+
+def account_daily_balances(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each account's balance at the end of every calendar day of its statements.
+
+    Of several exports of an account month the last one counts. A `Saldo do dia`
+    line has no date of its own: its day is the latest posting date above it. Days
+    without such a line keep the last known balance, from the opening balance on
+    (``reported`` tells them apart). Lines are reduced to a row per export and day before any
+    window, so a very large statement is no single task.
+    """
+    exports = files.select("file_id", "account_id", "period_start", "period_end", "exported_at")
+    with_lines = exports.join(lines.select("file_id"), "file_id", "left_semi")
+    newest = F.max(F.struct("exported_at", "file_id", "period_end")).alias("newest")
+    counting = with_lines.groupBy("account_id", "period_start").agg(newest).select(
+        "account_id", "period_start", "newest.period_end", "newest.file_id"
+    )
+
+    label, line_no = F.col("compact"), F.col("line_no")
+    kept = with_line_kind(lines.join(counting.select("file_id"), "file_id", "left_semi"))
+    posted = kept.filter(~F.col("is_balance")).groupBy("file_id", parse_date_strict("data").alias("day"))
+    posted = posted.agg(F.min(line_no).alias("first_line")).join(counting, "file_id").filter("day between period_start and period_end")
+    balances = kept.filter(label.isin("saldododia", "saldoanterior")).select(
+        "file_id", line_no, label, parse_amount_exact("valor").cast(TOTAL).alias("amount")
+    )
+    opening = balances.filter(label == "saldoanterior").groupBy("file_id").agg(F.min_by("amount", line_no).alias("opening"))
+    daily = balances.filter((label == "saldododia") & F.col("amount").isNotNull()).distinct()
+    above = daily.join(posted.select("file_id", "day", "first_line"), "file_id").filter(F.col("first_line") < line_no)
+    dated = above.groupBy("file_id", "line_no", "amount").agg(F.max("day").alias("day"))
+    reported = dated.groupBy("file_id", "day").agg(F.max_by("amount", line_no).alias("amount"))
+
+    calendar = counting.withColumn("day", F.explode(F.sequence("period_start", "period_end")))
+    filled = calendar.join(reported, ["file_id", "day"], "left").join(opening, "file_id", "left")
+    last_known = F.last("amount", ignorenulls=True).over(Window.partitionBy("file_id").orderBy("day"))
+    return filled.select(
+        "account_id", "day", F.coalesce(last_known, "opening").alias("balance"), F.col("amount").isNotNull().alias("reported")
+    )

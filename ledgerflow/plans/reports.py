@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import analytics, balances, columns, deliveries, ledger, quality, silver
+from ledgerflow.operators import analytics, balances, columns, deliveries, ledger, quality, reloads, silver
 from ledgerflow.sources.tables import read_table
 
 
@@ -227,6 +227,24 @@ def thousands_dot_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.thousands_dot_exposure(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def account_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's balance at the end of every calendar day of its statements."""
+    return balances.account_daily_balances(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
+def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counterparties an account pays month after month, for three months or more."""
+    return analytics.recurring_payments(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
+# The loaded ledger.
+
+
+def ledger_duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook loads whose rows an earlier load already brought under another file name."""
+    return reloads.duplicate_loads(read_table(spark, tables_dir, "ledger_rows"), read_table(spark, tables_dir, "ledger_loads"))
+
+
 # Delivery log.
 
 

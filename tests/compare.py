@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("accounts", "statement_files", "statement_lines", "file_deliveries")
+TABLES = ("accounts", "statement_files", "statement_lines", "file_deliveries", "ledger_loads", "ledger_rows")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
