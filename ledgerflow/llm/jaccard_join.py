@@ -39,7 +39,7 @@ PERCENT = 80
 CELL, PIVOTS = 2048, 16
 #: Documents are first judged by the shingles in this part of the range of checksums,
 #: which shows for nearly all of them that they have too many to themselves.
-PART = 3 / 8
+PART = 0.3
 
 _CHUNK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,18 +104,21 @@ def _with_shingles(part: float) -> callable:
     return run
 
 
-def _may_link(known: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Nodes that don't have more shingles to themselves than a link allows."""
-    entries = known.select("node", F.explode("shingles").alias("shingle"))
-    owners = entries.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-    alone = owners.filter("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
+def _may_link(known: DataFrame) -> DataFrame:
+    """Texts that don't have more shingles to themselves than a link allows.
+
+    Rows go by their small numbers, which take less room in the shuffle than checksums.
+    """
+    entries = known.select("row", F.explode("shingles").alias("shingle"))
+    owners = entries.groupBy("shingle").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("uses"))
+    alone = owners.filter("uses = 1").groupBy("row").agg(F.count(F.lit(1)).alias("alone"))
     spare = F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - PERCENT)
-    return nodes.filter("n > 0").join(alone, "node", "left").filter(spare).select("node")
+    return known.filter("n > 0").join(alone, "row", "left").filter(spare).select("node").distinct()
 
 
 def _cells(sets: DataFrame) -> DataFrame:
     """``node, cell``: documents whose regions overlap share a cell."""
-    entries = sets.select("node", "n", F.explode("shingles").alias("shingle"))
+    entries = sets.select("node", "n", F.explode("shingles").alias("shingle"))  # nodes are small numbers here
     uses = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").withColumn("df", F.col("uses")), "uses")
     shared = join_by_key(entries, uses, "shingle").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("rarest"))
     # The shingles it has to itself are its rarest; they take up places first.
@@ -141,8 +144,9 @@ def links_within(sets: list[np.ndarray]) -> np.ndarray:
     owner, shingle = owner[shared], (np.cumsum(uses > 1) - 1)[shingle[shared]]
     order = np.argsort(shingle, kind="stable")
     owner, shingle = owner[order], shingle[order]
-    width = max(1, (1 << 23) // len(sets))
-    for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, width):
+    n_shared = int((uses > 1).sum())
+    width = max(1, min(n_shared, (1 << 23) // len(sets)))
+    for start in range(0, n_shared, width):
         a, b = np.searchsorted(shingle, [start, start + width])
         rows = np.zeros((len(sets), width), dtype=np.float32)
         rows[owner[a:b], shingle[a:b] - start] = 1
@@ -268,15 +272,20 @@ def with_components(docs: DataFrame) -> DataFrame:
     An empty table gives no rows.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
-    known = stored(texts.mapInArrow(_with_shingles(PART), "doc_id long, node long, n long, shingles array<long>"), "shingles")
+    known = texts.mapInArrow(_with_shingles(PART), "doc_id long, node long, n long, shingles array<long>")
+    known = stored(known.withColumn("row", F.monotonically_increasing_id()), "shingles")
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("n").alias("n"), F.count(F.lit(1)).alias("uses"))
     nodes = stored(nodes, "texts")
 
-    candidates = stored(_may_link(known, nodes), "candidates")
+    # Candidates are a share of all texts, too many to broadcast: both sides are shuffled at every size.
+    candidates = stored(_may_link(known), "candidates").hint("merge")
     whole = texts.join(candidates, "node", "left_semi").select("node", "text").dropDuplicates(["node"])
-    sets = stored(whole.mapInArrow(_with_shingles(1), "node long, n long, shingles array<long>"), "sets")
+    sets = whole.withColumnRenamed("node", "checksum").mapInArrow(_with_shingles(1), "checksum long, n long, shingles array<long>")
+    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
     cells = stored(sets.join(_cells(sets), "node").select("cell", "node", "shingles"), "cells")
-    groups = connected(_links(cells))
+    numbers = sets.select("node", "checksum")
+    groups = connected(_links(cells)).join(numbers, "node").select(F.col("checksum").alias("node"), "group")
+    groups = groups.join(numbers.withColumnRenamed("node", "group"), "group").select("node", F.col("checksum").alias("group"))
 
     named = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = named.groupBy("group").agg(F.min("first").alias("component_id"))
