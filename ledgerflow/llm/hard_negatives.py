@@ -23,9 +23,9 @@ from ledgerflow.llm.storage import stored
 #: Vectors and queries that meet in one task; smaller blocks serve small tables.
 BLOCK, LEAST_BLOCK = 65_536, 4_096
 #: Dimensions of one list of the index, and queries scored at once.
-GROUP, QUERIES = 8, 128
+GROUP, QUERIES = 16, 128
 #: Shares of the way from the top of a window to its end, one threshold each.
-FALLS = (1 / 16, 1 / 4, 1)
+FALLS = (3 / 8, 1)
 #: Scores of whole numbers up to this size are exact in 64-bit floats.
 LARGEST = 1 << 22
 NO_LIMIT = 1 << 62
@@ -54,66 +54,79 @@ class Index:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.dims = np.argsort(-(vectors**2).sum(axis=0), kind="stable")
-        self.ids, self.labels, self.vectors = ids, labels, vectors[:, self.dims]
+        by_id = np.argsort(ids, kind="stable")  # so that ties of equal scores stay in order
+        self.ids, self.labels, self.vectors = ids[by_id], labels[by_id], vectors[by_id][:, self.dims]
         self.left = _norms_left(self.vectors)
         self.order = np.argsort(-self.left[:, :-1], axis=0, kind="stable").T
         starts = range(0, vectors.shape[1], GROUP)
         self.lists = [self.vectors[rows, start : start + GROUP] for rows, start in zip(self.order, starts, strict=True)]
 
-    def reaching(self, queries: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-        """Which vectors may score a query's threshold, as a matrix of booleans."""
+    def scores(self, queries: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The most that each vector can score for each query, and which vectors were read in full.
+
+        For those the scores are exact. Lists end where no query can reach its ``lowest`` score.
+        """
         left = _norms_left(queries)
-        reach, lowest = left.max(axis=0), thresholds.min()
+        reach, least = left.max(axis=0), lowest.min()
         scores = np.zeros((len(self.ids), len(queries)))
         read = np.zeros(len(self.ids), dtype=int)
         for group, (rows, values) in enumerate(zip(self.order, self.lists, strict=True)):
             norms = self.left[rows, group]
-            n = int(np.searchsorted(-norms * reach[group], -lowest * (1 - 1e-9) + 1e-6, side="right")) if lowest > 0 else len(rows)
+            n = int(np.searchsorted(-norms * reach[group], -least * (1 - 1e-9) + 1e-6, side="right")) if least > 0 else len(rows)
             if not n:
                 break
-            scores[rows[:n]] += values[:n] @ queries[:, group * GROUP : (group + 1) * GROUP].T
+            dims = slice(group * GROUP, (group + 1) * GROUP)
+            if n == len(rows):  # all of them, in the order of the scores
+                scores += self.vectors[:, dims] @ queries[:, dims].T
+            else:
+                scores[rows[:n]] += values[:n] @ queries[:, dims].T
             read[rows[:n]] = group + 1
-        for group in np.unique(read):
+        for group in np.unique(read[read < len(self.lists)]):
             rows = np.flatnonzero(read == group)
             scores[rows] += self.left[rows, group, None] * left[None, :, group] * (1 + 1e-9) + 1e-6
-        return scores >= thresholds[None, :]
+        return np.ascontiguousarray(scores.T), read == len(self.lists)
 
     def best(self, asked: dict[str, np.ndarray], k: int, same: bool) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per query the ids and scores of its best ``k`` between ``low`` and ``high``.
+        """Per window the ids and scores of its best ``k`` between ``low`` and ``high``.
 
         Only vectors of the query's label count, or with ``same=False`` only those
-        of others. Higher scores come first, then smaller ids.
+        of others. Higher scores come first, then smaller ids. Windows of one
+        query share its scores.
         """
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(asked["ids"])
-        queries = asked["vectors"][:, self.dims].astype(np.float64)
-        largest = np.ceil(np.sqrt((queries**2).sum(axis=1)) * self.left[:, 0].max(initial=0)) + 1
+        _, first, query_of = np.unique(asked["ids"], return_index=True, return_inverse=True)
+        queries = asked["vectors"][first][:, self.dims].astype(np.float64)
+        largest = np.ceil(np.sqrt((queries**2).sum(axis=1)) * self.left[:, 0].max(initial=0))[query_of] + 1
         high, low = np.minimum(asked["high"], largest), np.maximum(asked["low"], -largest)
-        for start in range(0, len(found), QUERIES):
-            waiting = np.arange(start, min(start + QUERIES, len(found)))
+        by_query = np.argsort(query_of, kind="stable")
+        for start in range(0, len(queries), QUERIES):
+            waiting = by_query[slice(*np.searchsorted(query_of[by_query], [start, start + QUERIES]))]
             waiting = waiting[low[waiting] <= high[waiting]]
             for share in FALLS:
                 if not len(waiting):
                     break
                 thresholds = high[waiting] - np.floor((high[waiting] - low[waiting]) * share)
-                near = self.reaching(queries[waiting], thresholds)
-                near &= (self.labels[:, None] == asked["labels"][None, waiting]) == same
-                near &= self.ids[:, None] != asked["ids"][None, waiting]
-                near = np.ascontiguousarray(near.T)
-                open_ = []
-                for column, (query, threshold) in enumerate(zip(waiting, thresholds, strict=True)):
-                    rows = np.flatnonzero(near[column])
-                    scores = self.vectors[rows] @ queries[query]
-                    inside = (scores >= threshold) & (scores <= high[query])
-                    rows, scores = rows[inside], scores[inside]
-                    if len(rows) < k and threshold > low[query]:
-                        open_.append(query)
-                        continue
-                    if len(rows) > k:
-                        top = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-                        rows, scores = rows[top], scores[top]
-                    order = np.lexsort((self.ids[rows], -scores))[:k]
-                    found[query] = self.ids[rows[order]], scores[order].astype(np.int64)
-                waiting = np.array(open_, dtype=int)
+                used, starts = np.unique(query_of[waiting], return_index=True)
+                scores, exact = self.scores(queries[used], np.minimum.reduceat(thresholds, starts))
+                unfilled = []
+                for q, windows in enumerate(np.split(np.arange(len(waiting)), starts[1:])):
+                    own = waiting[windows[0]]
+                    rows = np.flatnonzero(scores[q] >= thresholds[windows].min())
+                    rows = rows[((self.labels[rows] == asked["labels"][own]) == same) & (self.ids[rows] != asked["ids"][own])]
+                    values = scores[q, rows]
+                    partly = np.flatnonzero(~exact[rows])
+                    values[partly] = self.vectors[rows[partly]] @ queries[used[q]]
+                    order = np.argsort(-values, kind="stable")
+                    rows, values = rows[order], values[order]
+                    for w in windows:
+                        a, b = np.searchsorted(-values, [-high[waiting[w]], -thresholds[w]], side="left") if len(values) else (0, 0)
+                        b += np.searchsorted(-values[b:], -thresholds[w], side="right")
+                        if b - a < k and thresholds[w] > low[waiting[w]]:
+                            unfilled.append(waiting[w])
+                        else:
+                            top = slice(a, min(b, a + k))
+                            found[waiting[w]] = self.ids[rows[top]], values[top].astype(np.int64)
+                waiting = np.array(unfilled, dtype=int)
         return found
 
 
@@ -131,7 +144,7 @@ def _blocks(rows: DataFrame, key: str, *columns: str) -> tuple[DataFrame, int]:
         data = pack(vectors=vectors.astype(np.int32), **arrays)
         return pa.table({key: pa.array([number[0].as_py()], pa.int64()), "data": pa.array([data], pa.binary())})
 
-    dealt = rows.withColumn(key, F.pmod(F.xxhash64(*columns), F.lit(blocks)))
+    dealt = rows.withColumn(key, F.pmod(F.xxhash64("ids"), F.lit(blocks)))
     return stored(dealt.groupBy(key).applyInArrow(block_of, f"{key} long, data binary"), key), blocks
 
 
