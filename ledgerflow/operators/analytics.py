@@ -316,3 +316,37 @@ def recurring_payments(lines: DataFrame, files: DataFrame, min_months: int = 3)
         F.sum("_out").cast(TOTAL).alias("outflow"),
     )
     return runs.filter(F.col("n_months") >= min_months).drop("_run")
+
+
+def restated_month_totals(lines: DataFrame, files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each statement month's totals after every calendar month (``as_of``) that changed them.
+
+    For each account month the newest export delivered by then counts. Changes are found per
+    account month and added up, so no month's exports are ever compared with each other.
+    """
+    a = F.col("amount")
+    tx = transactions(lines).groupBy("file_id").agg(_sum_or_zero(_inflow(a)).alias("inflow"), _sum_or_zero(_outflow(a)).alias("outflow"))
+    zero = F.lit(0).cast(TOTAL)
+    first = deliveries.filter(F.col("file_id").isNotNull()).groupBy("file_id").agg(F.min("delivered_at").alias("known_at"))
+    exports = files.join(lines.select("file_id"), "file_id", "left_semi").join(first, "file_id").join(tx, "file_id", "left")
+    of_export = F.struct("exported_at", "file_id", F.coalesce("inflow", zero).alias("inflow"), F.coalesce("outflow", zero).alias("outflow"))
+    account_month = ["account_id", "period_start"]
+    arrived = exports.groupBy(*account_month, F.trunc("known_at", "month").alias("as_of")).agg(F.max(of_export).alias("best"))
+    in_time = Window.partitionBy(*account_month).orderBy("as_of")
+    counting = arrived.withColumn("counts", F.max("best").over(in_time))
+    changed = counting.withColumn("before", F.lag("counts").over(in_time)).filter("before is null or before.file_id != counts.file_id")
+
+    def change(name: str) -> Column:
+        return F.sum(F.col(f"counts.{name}") - F.coalesce(f"before.{name}", zero)).alias(name)
+
+    changes = changed.groupBy(F.col("period_start").alias("month"), "as_of").agg(
+        F.count(F.when(F.col("before").isNull(), F.lit(1))).alias("n_exports"), change("inflow"), change("outflow")
+    )
+    so_far = Window.partitionBy("month").orderBy("as_of")
+    return changes.select(
+        "month",
+        "as_of",
+        F.sum("n_exports").over(so_far).alias("n_exports"),
+        F.sum("inflow").over(so_far).cast(TOTAL).alias("inflow_total"),
+        F.sum("outflow").over(so_far).cast(TOTAL).alias("outflow_total"),
+    )

@@ -288,3 +288,38 @@ def account_daily_balances(lines: DataFrame, files: DataFrame) -> DataFrame:
     return filled.select(
         "account_id", "day", F.coalesce(last_known, "opening").alias("balance"), F.col("amount").isNotNull().alias("reported")
     )
+
+
+# An amount as banks write it: 1 to 15 digits with all thousands dots or none, a comma and two digits.
+SOUND_AMOUNT = r"^-?(?:[0-9]{1,15}|(?=(?:[0-9]\.?){1,15},)[0-9]{1,3}(?:\.[0-9]{3})+),[0-9]{2}\z"
+
+
+def recovered_amounts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Amounts that can't be read, or would be misread, worked out from the balances around them.
+
+    Between two balance lines that read soundly, one transaction may lack a sound
+    amount: it is the difference of the balances less all other transactions. With two of them, or a
+    line missing, nothing can be said. ``valor`` is the text as it stands.
+    """
+    typed = with_line_kind(chunked_distinct_lines(lines, chunk_lines))
+    sound = F.coalesce(F.trim("valor").rlike(SOUND_AMOUNT), F.lit(False))
+    typed = typed.withColumns({"sound": sound, "amount": parse_amount_exact("valor")})
+    is_anchor = F.col("sound") & F.col("compact").isin("saldoanterior", "saldododia", "saldo")
+    typed = typed.withColumn("anchor", F.coalesce(is_anchor, F.lit(False)))
+    parts = prefix_sums(typed, {"part": F.when(F.col("anchor"), 1).otherwise(0)}).filter("part > 0")
+
+    unsound = ~F.col("is_balance") & ~F.col("sound")
+    per_part = parts.groupBy("file_id", "part").agg(
+        F.min("line_no").alias("first_line"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max(F.when(F.col("anchor"), F.col("amount"))).alias("balance"),
+        F.coalesce(F.sum(F.when(~F.col("is_balance") & F.col("sound"), F.col("amount"))), F.lit(0)).alias("others"),
+        F.count(F.when(unsound, F.lit(1))).alias("n_unsound"),
+        F.max(F.when(unsound, F.col("line_no"))).alias("line_no"),
+        F.max(F.when(unsound, F.col("valor"))).alias("valor"),
+    )
+    by_part = Window.partitionBy("file_id").orderBy("part")
+    ends = per_part.withColumns({"next_line": F.lead("first_line").over(by_part), "next_balance": F.lead("balance").over(by_part)})
+    whole = (F.col("n_unsound") == 1) & (F.col("next_line") - F.col("first_line") == F.col("n_lines"))
+    amount = (F.col("next_balance") - F.col("balance") - F.col("others")).cast(TOTAL)
+    return ends.filter(whole).select("file_id", "line_no", "valor", amount.alias("amount"))

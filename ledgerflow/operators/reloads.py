@@ -45,22 +45,25 @@ def _overlaps(items: DataFrame, sizes: DataFrame) -> DataFrame:
     return shared.filter(F.col("n_shared") * 2 > F.col("n_rows")).select("content", "other", "n_shared")
 
 
-def duplicate_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Loads of which more than half already came with an earlier load of another file name.
-
-    ``matched_load_id`` is the earlier load with most common rows, ties to the
-    earliest. Rows of a load that ``loads`` doesn't name are left out.
-    """
+def _contents(rows: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Loads with their ``content`` and ``n_rows``, the items of each content, and what holds over half of it."""
     counted = rows.select("load_id", _row_hash(*LEDGER_COLUMNS).alias("item")).groupBy("load_id", "item").agg(F.count(F.lit(1)).alias("n"))
     counted = counted.join(loads.select("load_id"), "load_id", "left_semi")
     mixed = [F.bit_xor(F.xxhash64("item", "n")), F.bit_xor(F.xxhash64("n", "item", F.lit(1))), F.sum("n")]
     known = counted.groupBy("load_id").agg(F.xxhash64(*mixed).alias("content"), F.sum("n").alias("n_rows")).join(loads, "load_id")
     sizes = known.groupBy("content").agg(F.min("load_id").alias("load_id"), F.max("n_rows").alias("n_rows"))
     items = counted.join(sizes.select("content", "load_id"), "load_id").select("content", "item", "n")
-    sizes = sizes.select("content", "n_rows")
-
     equal = sizes.select("content", F.col("content").alias("other"), F.col("n_rows").alias("n_shared"))
-    found = _overlaps(items, sizes).unionByName(equal)
+    return known, items, _overlaps(items, sizes.select("content", "n_rows")).unionByName(equal)
+
+
+def duplicate_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Loads of which more than half already came with an earlier load of another file name.
+
+    ``matched_load_id`` is the earlier load with most common rows, ties to the
+    earliest. Rows of a load that ``loads`` doesn't name are left out.
+    """
+    known, _, found = _contents(rows, loads)
     offers = found.join(_two_earliest(known, "content").withColumnRenamed("content", "other"), "other")
     offers = _two_earliest(offers, "content", "n_shared").select(
         "content", "n_shared", F.struct("loaded_at", "load_id").alias("earlier"), F.col("file_name").alias("other_name")
@@ -72,3 +75,25 @@ def duplicate_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
     return later.groupBy("load_id", "n_rows").agg(best).select(
         "load_id", F.col("best.earlier.load_id").alias("matched_load_id"), "n_rows", (-F.col("best.less")).alias("n_shared")
     )
+
+
+def without_reloads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The ledger rows without those that a load brought again.
+
+    A load repeats an earlier one that holds more than half of its rows, whatever the file
+    names. Of a row's copies in such a load, as many go as the most that one repeated load holds. Equal rows of a
+    load that repeats none all stay, as do rows of loads that ``loads`` doesn't name.
+    """
+    known, items, found = _contents(rows, loads)
+    first = known.groupBy(F.col("content").alias("other")).agg(F.min(F.struct("loaded_at", "load_id")).alias("first"))
+    held = items.select(F.col("content").alias("other"), "item", "n")
+    offers = found.join(first, "other").join(held, "other").join(items.select("content", "item"), ["content", "item"], "left_semi")
+    # Loads that hold equally many copies of a row stand or fall with the first of them.
+    offers = offers.groupBy("content", "item", "n").agg(F.min("first").alias("first"))
+    earlier = known.join(offers, "content").filter(F.col("first") < F.struct("loaded_at", "load_id"))
+    repeated = earlier.groupBy("load_id", "item").agg(F.max("n").alias("repeated"))
+
+    copies = rows.groupBy("load_id", *LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n")).withColumn("item", _row_hash(*LEDGER_COLUMNS))
+    stay = F.col("n") - F.coalesce("repeated", F.lit(0))
+    kept = copies.join(repeated, ["load_id", "item"], "left").withColumn("stay", stay).filter("stay > 0")
+    return kept.select("load_id", *LEDGER_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "stay"))).drop("col")

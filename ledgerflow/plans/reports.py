@@ -237,6 +237,16 @@ def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.recurring_payments(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def recovered_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable or misread amounts, worked out from the balances around them."""
+    return balances.recovered_amounts(_lines(spark, tables_dir))
+
+
+def restated_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each statement month's totals changed as exports arrived."""
+    return analytics.restated_month_totals(_lines(spark, tables_dir), _files(spark, tables_dir), _deliveries(spark, tables_dir))
+
+
 # The loaded ledger.
 
 
