@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.spans import Span, overlaps, with_spans
+from ledgerflow.llm.spans import Covered, Span, with_spans
 
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -85,9 +85,9 @@ def find_credentials(text: str) -> list[Span]:
     if "AKIA" in text:
         found += [("access", m.start(), m.end(), True) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [("hex", m.start(), m.end(), True) for m in _HEX.finditer(text)]
-    plain = list(found)
+    plain = Covered(found)
     for m in _CANDIDATE.finditer(text):
-        if not overlaps(m.start(), m.end(), plain) and _is_random(m[0]):
+        if not plain.overlaps(m.start(), m.end()) and _is_random(m[0]):
             found.append(("entropy", m.start(), m.end(), False))
     return found
 

@@ -10,13 +10,14 @@ find in the plain text is reported at its place in the original.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.spans import Span, overlaps, with_spans
+from ledgerflow.llm.spans import Covered, Span, with_spans
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -64,18 +65,18 @@ class Mapped:
     """A rewritten text; character i stands for ``starts[i]`` to ``ends[i]`` of the source."""
 
     text: str
-    starts: list[int]
-    ends: list[int]
+    starts: array[int]
+    ends: array[int]
 
     def replace(self, edits: Iterable[tuple[int, int, str]]) -> Mapped:
         """Write a text from start to end of each edit; it stands for all that was there."""
-        parts, starts, ends, done = [], [], [], 0
+        parts, starts, ends, done = [], array("q"), array("q"), 0
         for a, b, new in edits:
             if new == self.text[a:b]:
                 continue
             parts += [self.text[done:a], new]
-            starts += self.starts[done:a] + [self.starts[a]] * len(new)
-            ends += self.ends[done:a] + [self.ends[b - 1]] * len(new)
+            starts += self.starts[done:a] + array("q", [self.starts[a]]) * len(new)
+            ends += self.ends[done:a] + array("q", [self.ends[b - 1]]) * len(new)
             done = b
         if not done:
             return self
@@ -110,13 +111,14 @@ _POINT = r"(?:\.|\s+(?:dot|punkt|point|punto)\s+)"
 _SPELLED = re.compile(rf"(?i)\b(?:plus[\s,-]+)?{_NUMBER}(?:(?:{_POINT}|[\s,-]+){_NUMBER}\b)+")
 _SPELLED_PART = re.compile(r"(?i)[^\W\d_]+|[0-9]+|\.")
 
-_OPEN, _CLOSE = r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
+# White space counts from its start on, so that a long run is read once.
+_OPEN, _CLOSE = r"(?:(?<!\s)\s+)?[(\[{<]\s*", r"\s*[)\]}>]\s*"
 _AT_SIGN = re.compile(rf"(?i){_OPEN}(?:at|ät|arroba|@){_CLOSE}")
 _DOT_SIGN = re.compile(rf"(?i){_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE}")
 #: Bare words count only together: "name at host dot tld".
 _SPOKEN = re.compile(
     rf"(?i)(?<![A-Za-z0-9._%+-])[a-z0-9._%+-]+\s+(?:at|arroba|@)\s+(?!{_NUMBER}(?:{_POINT}{_NUMBER}){{3}}\b)[a-z0-9-]+(?:\s+(?:dot|punkt|point|punto)\s+[a-z0-9-]+)+"
-    r"|[a-z0-9._%+-]+@[a-z0-9-]+(?:\s+(?:dot|punkt|point|punto)\s+[a-z0-9-]+)+"
+    r"|(?<![A-Za-z0-9._%+-])[a-z0-9._%+-]+@[a-z0-9-]+(?:\s+(?:dot|punkt|point|punto)\s+[a-z0-9-]+)+"
 )
 _SPOKEN_AT, _SPOKEN_DOT = re.compile(r"(?i)\s+(?:at|arroba|@)\s+"), re.compile(r"(?i)\s+(?:dot|punkt|point|punto)\s+")
 
@@ -164,7 +166,7 @@ def _as_digits(text: str) -> Iterator[tuple[int, int, str]]:
 
 def undisguised(text: str) -> Mapped:
     """The text in plain form, with each character's place in the source."""
-    plain = Mapped(text, list(range(len(text))), list(range(1, len(text) + 1)))
+    plain = Mapped(text, array("q", range(len(text))), array("q", range(1, len(text) + 1)))
     plain = plain.rewrite(_INVISIBLE, lambda m: "").rewrite(_FOREIGN, _as_ascii)
     plain = plain.rewrite(_AT_SIGN, lambda m: "@").rewrite(_DOT_SIGN, lambda m: ".")
     plain = plain.rewrite(_SPOKEN, lambda m: _SPOKEN_DOT.sub(".", _SPOKEN_AT.sub("@", m[0])))
@@ -176,10 +178,10 @@ def find_personal_data(text: str) -> list[Span]:
     if _DISGUISE.search(text):
         plain = undisguised(text)
         if plain.text != text:
-            known = list(found)
+            known = {kind: Covered(s for s in found if s[0] == kind) for kind in KINDS}
             for kind, a, b in find_plain(plain.text):
                 start, end = plain.starts[a], plain.ends[b - 1]
-                if not overlaps(start, end, [s for s in known if s[0] == kind]):
+                if not known[kind].overlaps(start, end):
                     found.append((kind, start, end, False))
     return found
 

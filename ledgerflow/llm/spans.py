@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,5 +39,14 @@ def with_spans(docs: DataFrame, name: str, find: Callable[[str], list[Span]], ki
     return docs.select(columns).mapInArrow(add, docs.select(columns).schema.add(name, ArrayType(_SPAN)))
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < b and a < end for _, a, b, _ in spans)
+class Covered:
+    """Tells whether any of some spans overlaps a place, without going through them all."""
+
+    def __init__(self, spans: Iterable[Span]):
+        places = sorted((start, end) for _, start, end, _ in spans)
+        self.starts = [start for start, _ in places]
+        self.reach = list(accumulate((end for _, end in places), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
