@@ -14,7 +14,6 @@ from ledgerflow.functions.text import (
     counterparty_text,
     detail_hour,
     is_blank,
-    lower_text,
     nfc_upper,
     nfc_lower,
     plain_direction,
@@ -30,7 +29,6 @@ __all__ = [
     "detail_hour",
     "file_name_of",
     "is_blank",
-    "lower_text",
     "month_name_pt",
     "nfc_lower",
     "nfc_upper",

@@ -37,11 +37,6 @@ def _to_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lower_text(c: Column | str) -> Column:
-    """Lower-case, accents kept: `Saída` -> `saída`."""
-    return F.lower(_to_col(c))
-
-
 def compact_label(c: Column | str) -> Column:
     """Lower-case and delete every U+0020: `S A L D O` -> `saldo`."""
     return F.replace(F.lower(_to_col(c)), F.lit(" "), F.lit(""))
