@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.own_columns import brought_back, set_aside
+
 WINDOW = 10
 #: Benchmark windows that are broadcast at most (about 30 bytes each); with more
 #: of them Spark chooses the join by their measured size.
@@ -76,7 +78,6 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     null ``item_id`` or no words are left out. Rows with a null or repeated
     ``doc_id`` are told apart by their texts, and equal rows get equal results.
     """
-    columns = [c for c in docs.columns if c not in ("n_words", "passages")]
     text_key = F.xxhash64("text")
     read = docs.select(F.col("doc_id").alias("key_id"), text_key.alias("key_text"), words(F.col("text")).alias("words"))
     hit_type = f"struct<start:int,length:int,window:string,items:array<{items.schema['item_id'].dataType.simpleString()}>>"
@@ -99,11 +100,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         F.max("n_words").cast("long").alias("n_words"), F.array_sort(F.collect_set("hit")).alias("hits")
     )
     same = F.col("doc_id").eqNullSafe(F.col("key_id")) & (text_key == F.col("key_text"))
-    joined = docs.select(columns).join(found, same, "left").drop("key_id", "key_text")
+    joined = set_aside(docs, "doc_id", "text").join(found, same, "left")
     joined = joined.withColumn("words", F.when(F.size("hits") > 0, words(F.col("text"))))
     verified = F.filter("hits", lambda h: _run(h.start, h.length) == h.window)
     passages = F.transform(verified, lambda h: F.struct(h.start.alias("start"), h.length.alias("length"), h["items"].alias("items")))
-    return joined.select(*columns, "n_words", passages.alias("passages"))
+    return brought_back(joined.withColumn("passages", passages), docs.columns, "doc_id", "text", added=("n_words", "passages"))
 
 
 def words_hit(passages: str) -> Column:
@@ -120,6 +121,5 @@ def words_hit(passages: str) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without those that hold a passage of an item; all others stay as they are."""
-    found = find_passages(docs.withColumnsRenamed({"n_words": "own_n_words", "passages": "own_passages"}), items, window)
-    clean = found.filter(F.size("passages") == 0).drop("n_words", "passages")
-    return clean.withColumnsRenamed({"own_n_words": "n_words", "own_passages": "passages"}).select(docs.columns)
+    found = find_passages(set_aside(docs, "doc_id", "text"), items, window)
+    return brought_back(found.filter(F.size("passages") == 0), docs.columns, "doc_id", "text")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.cuckoo import CuckooFilter
+from ledgerflow.llm.own_columns import brought_back, set_aside
 from ledgerflow.llm.storage import stored
 
 #: References to keys (distinct by document) that a shard holds on average.
@@ -217,8 +218,8 @@ def drop_repeated_lines(docs: DataFrame, index: DataFrame) -> DataFrame:
         .mapInArrow(probe, "doc_id long, key binary")
     )
     repeated = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_set("key").alias("repeated_keys"))
-    kept_columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(kept_columns).join(repeated, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").drop("hit_id")
+    apart = set_aside(docs, "doc_id", "text")
+    joined = apart.join(repeated, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").drop("hit_id")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,12 +231,14 @@ def drop_repeated_lines(docs: DataFrame, index: DataFrame) -> DataFrame:
                 texts.append(None if text is None else b"\n".join(left).decode("utf-8", "surrogatepass"))
                 n_lines.append(len(lines))
                 n_dropped.append(len(lines) - len(left))
-            done = {c: batch[c] for c in kept_columns} | {
-                "text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64()),
+            done = {
+                "doc_id": batch["doc_id"], "text": pa.array(texts, pa.string()), "own": batch["own"],
+                "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64()),
             }
             yield pa.RecordBatch.from_pydict(done)
 
-    return joined.mapInArrow(clean, docs.select(kept_columns).schema.add("n_lines", "long").add("n_dropped", "long"))
+    cleaned = joined.mapInArrow(clean, apart.schema.add("n_lines", "long").add("n_dropped", "long"))
+    return brought_back(cleaned, docs.columns, "doc_id", "text", added=("n_lines", "n_dropped"))
 
 
 def _runs(values: np.ndarray) -> list[tuple[int, int]]:

@@ -13,6 +13,7 @@ and the like are left out everywhere.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.own_columns import brought_back, set_aside
 from ledgerflow.llm.storage import stored
 
 #: Paths kept for a host, best first.
@@ -63,11 +65,13 @@ def _mark(names: str) -> re.Pattern[str] | None:
 
 
 class _Element:
-    __slots__ = ("articles", "free", "mark", "name", "parent", "score", "skipped", "tag", "titles", "within")
+    __slots__ = ("article", "articles", "free", "mark", "name", "parent", "score", "skipped", "tag", "titles", "within")
 
     def __init__(self, tag: str, name: str, parent: _Element | None, skipped: bool, mark: re.Pattern[str] | None = None):
         self.tag, self.name, self.parent = tag, name, parent
         self.skipped, self.mark = skipped, mark
+        #: The nearest <article> or <main> around the element, or itself.
+        self.article = self if tag in ("article", "main") else parent and parent.article
         self.score = 0.0
         #: Unlinked text, articles and titles inside, without those in other people's text.
         self.free = 0
@@ -93,6 +97,7 @@ class _Reader(HTMLParser):
         self.top = self.at = _Element("", "", None, False)
         self.blocks: list[tuple[_Element, str, int]] = []  # with the length outside links less that inside
         self.elements: list[_Element] = []
+        self.open: Counter[str] = Counter()  # elements around the current place, by tag
         self.text: list[str] = []
         self.linked = self.links = 0
 
@@ -106,6 +111,11 @@ class _Reader(HTMLParser):
             self.at.free += max(0, free)
         self.text, self.linked = [], 0
 
+    def _leave_to(self, outer: _Element) -> None:
+        while self.at is not outer:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _INLINE:
             self.links += tag == "a"
@@ -120,13 +130,15 @@ class _Reader(HTMLParser):
             at = at.parent
         while at.tag in _CLOSES.get(tag, ()):
             at = at.parent
-        heading = tag == "header" and _article(at) is not None  # an article's own header holds its title
+        heading = tag == "header" and at.article is not None  # an article's own header holds its title
         skipped, name, mark = at.skipped or (tag in _SKIPPED and not heading), tag, None
         if attrs and not skipped:
             given = dict(attrs)
             mark = None if heading else _mark(" ".join(given.get(a) or "" for a in ("class", "id", "role")))
             skipped = "hidden" in given
             name = ".".join([tag, *sorted(_NUMBERS.sub("", given.get("class") or "").split())])
+        self._leave_to(at)
+        self.open[tag] += 1
         self.at = _Element(tag, name, at, skipped, mark)
         self.elements.append(self.at)
 
@@ -135,11 +147,11 @@ class _Reader(HTMLParser):
             self.links = max(0, self.links - (tag == "a"))
             return
         self._end_block()
-        element = self.at
-        while element is not None and element.tag != tag:
-            element = element.parent
-        if element is not None and element.parent is not None:
-            self.at = element.parent
+        if self.open[tag]:
+            element = self.at
+            while element.tag != tag:
+                element = element.parent
+            self._leave_to(element.parent)
             self.links = 0
 
     def handle_data(self, data: str) -> None:
@@ -179,11 +191,17 @@ class _Reader(HTMLParser):
                 e.skipped = True
 
 
-def _article(e: _Element | None) -> _Element | None:
-    """The nearest <article> or <main> around an element, or itself."""
-    while e is not None and e.tag not in ("article", "main"):
-        e = e.parent
-    return e
+def _at_path(reader: _Reader, path: str) -> list[_Element]:
+    """The elements with this path, found on the way down without building the others' paths."""
+    ends = {reader.top: 0}  # by element on the way: how much of the path leads to it
+    found = []
+    for e in reader.elements:
+        before = ends.get(e.parent)
+        if before is not None and path.startswith("/" + e.name, before):
+            ends[e] = before + 1 + len(e.name)
+            if ends[e] == len(path):
+                found.append(e)
+    return found
 
 
 def _read(html: str | None) -> tuple[_Reader, _Element]:
@@ -207,7 +225,7 @@ def _whole_article(reader: _Reader, found: list[_Element]) -> str:
     """
     whole, around = set(), set()
     for e in found:
-        at = _article(e) or e
+        at = e.article or e
         whole.add(at)
         while at.tag != "main" and at.parent is not None and at.parent not in around:
             at = at.parent
@@ -240,8 +258,7 @@ def extract(html: str | None, paths: list[str]) -> str:
             filled.add(at)
             at = at.parent
     for path in paths:
-        name = path.rpartition("/")[2]
-        if found := [e for e in reader.elements if e.name == name and e in filled and e.path == path]:
+        if found := [e for e in _at_path(reader, path) if e in filled]:
             return _whole_article(reader, found)
     return _whole_article(reader, [best])
 
@@ -272,13 +289,14 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text. Pages with a null or odd ``url``
     vote together as one host.
     """
-    columns = [c for c in pages.columns if c != "main_text"]
+    apart = set_aside(pages, "url", "html")
+    columns = apart.columns
     paths = stored(host_paths(pages), "host-paths").withColumnsRenamed({"host": "voted_host", "paths": "voted_paths"})
-    joined = pages.select(columns).join(paths, _host(F.col("url")) == F.col("voted_host"), "left").drop("voted_host")
+    joined = apart.join(paths, _host(F.col("url")) == F.col("voted_host"), "left").drop("voted_host")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [extract(h.as_py(), p.as_py() or []) for h, p in zip(batch["html"], batch["voted_paths"], strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(texts, pa.string())], names=[*columns, "main_text"])
 
-    return joined.mapInArrow(read, pages.select(columns).schema.add("main_text", "string"))
+    return brought_back(joined.mapInArrow(read, apart.schema.add("main_text", "string")), pages.columns, "url", "html", added=("main_text",))

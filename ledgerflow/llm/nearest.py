@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
 
-SHARD_VECTORS = 16_384
-QUERY_BLOCK = 1_024
+#: Vectors in a tree and queries that meet it at once. Every block of queries meets every
+#: tree, so with larger ones less is sent; a task holds one of each.
+SHARD_VECTORS = QUERY_BLOCK = 65_536
 LEAF = 128
 
 _NO_ID = np.iinfo(np.int64).max

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.own_columns import brought_back, set_aside
+
 #: Labelled rows of each class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 10_000
 #: Learned word beginnings, at most; the strongest are kept.
@@ -228,13 +230,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text counts. Null and empty texts get the score of a text without
     any mark. Every row is scored, whatever its ``doc_id``.
     """
-    columns = [c for c in docs.columns if c != "toxicity"]
+    apart = set_aside(docs, "text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = marker(model.stems)
         for batch in batches:
             x = np.array([[1.0, *features(text.as_py())] for text in batch["text"]]).reshape(-1, len(model.weights))
             scores = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(scores)], names=[*columns, "toxicity"])
+            yield pa.RecordBatch.from_arrays([batch["text"], batch["own"], pa.array(scores)], names=["text", "own", "toxicity"])
 
-    return docs.select(columns).mapInArrow(add, docs.select(columns).schema.add("toxicity", "double"))
+    schema = apart.withColumn("toxicity", F.lit(None).cast("double")).schema
+    return brought_back(apart.mapInArrow(add, schema), docs.columns, "text", added=("toxicity",))
