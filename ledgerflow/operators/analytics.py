@@ -318,6 +318,36 @@ def recurring_payments(lines: DataFrame, files: DataFrame, min_months: int = 3)
     return runs.filter(F.col("n_months") >= min_months).drop("_run")
 
 
+def unusual_payments(lines: DataFrame, files: DataFrame, min_earlier: int = 5, factor: int = 10) -> DataFrame:
+    """Payments above ``factor`` times the median that the account paid the counterparty in earlier months.
+
+    Only months whose largest payment could pass, by the least amount paid before, get a
+    median. It merges counts of equal amounts from all tasks, so a counterparty with very
+    many payments isn't one task's work. Medians are exact below 90 trillion.
+    """
+    who = ["account_id", "counterparty"]
+    a = F.col("amount")
+    paid = transactions(lines, _cp=counterparty_text("detalhes")).filter((a < 0) & F.col("_cp").isNotNull())
+    months = files.select("file_id", "account_id", F.trunc("period_start", "month").alias("month"))
+    paid = with_nfc_case(paid.join(months, "file_id"), "_cp", "counterparty", "upper")
+    paid = paid.select("file_id", "line_no", *who, "month", (-a).cast(TOTAL).alias("outflow"))
+
+    monthly = paid.groupBy(*who, "month").agg(F.count(F.lit(1)).alias("_n"), F.min("outflow").alias("_least"), F.max("outflow").alias("_most"))
+    before = Window.partitionBy(*who).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    possible = monthly.withColumns({"_n": F.sum("_n").over(before), "_least": F.min("_least").over(before)})
+    possible = possible.filter((F.col("_n") >= min_earlier) & (F.col("_most") > factor * F.col("_least")))
+    asked = possible.groupBy(*who).agg(F.collect_list("month").alias("_asked"))
+
+    later = F.explode(F.filter("_asked", lambda m: m > F.col("month")))
+    earlier = paid.join(asked, who).select(*who, later.alias("month"), (F.col("outflow") * 100).cast("long").alias("_cents"))
+    usual = earlier.groupBy(*who, "month").agg(
+        (F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _cents)").cast("long") / F.lit(100).cast("decimal(3,0)")).cast(TOTAL).alias("usual"),
+        F.count(F.lit(1)).alias("n_earlier"),
+    )
+    found = paid.join(usual, [*who, "month"]).filter(F.col("outflow") > factor * F.col("usual"))
+    return found.select("file_id", "line_no", *who, "outflow", "usual", "n_earlier")
+
+
 def restated_month_totals(lines: DataFrame, files: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each statement month's totals after every calendar month (``as_of``) that changed them.
 

@@ -237,6 +237,11 @@ def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.recurring_payments(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def unusual_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments over ten times what an account usually paid the counterparty before."""
+    return analytics.unusual_payments(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
 def recovered_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable or misread amounts, worked out from the balances around them."""
     return balances.recovered_amounts(_lines(spark, tables_dir))

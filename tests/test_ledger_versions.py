@@ -79,3 +79,14 @@ def test_runs_of_months_end_where_a_month_is_missing(spark):
         ("LOJA UM", dt.date(2023, 11, 1), dt.date(2024, 1, 1), 3, 6, Decimal(30)),
         ("LOJA UM", dt.date(2024, 3, 1), dt.date(2024, 6, 1), 4, 8, Decimal(40)),
     ]
+
+
+def test_payments_far_above_the_earlier_median_are_flagged(spark):
+    files = [(i, 1, dt.date(2024, i, 1), dt.date(2024, i, 28), dt.datetime(2025, 1, 1)) for i in range(1, 6)]
+    amounts = {1: ["1,00", "2,00"], 2: ["3,00", "4,00", "500,00"], 3: ["30,00", "30,01", "7,00"], 4: ["30,01"], 5: ["70,00", "70,01"]}
+    rows = [line(i, n, "01/01/2024", "Pix", f"-{v}", "01/01 10:00 " + ("Loja  Um" if n % 2 else "LOJA um")) for i, own in amounts.items() for n, v in enumerate(own)]
+    found = analytics.unusual_payments(spark.createDataFrame(rows + rows[:3], LINES), spark.createDataFrame(files, FILES)).collect()
+    # Before March: 1 2 3 4 500. Before April: 1 2 3 4 7 30 30.01 500, so 4. Before May: with 30.01, so 7.
+    assert sorted((r.file_id, r.line_no, r.outflow, r.usual, r.n_earlier) for r in found) == [
+        (3, 1, Decimal("30.01"), Decimal(3), 5), (5, 1, Decimal("70.01"), Decimal(7), 9),
+    ]
