@@ -4,18 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerflow.llm.storage import stored
 
 
+def thinned(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes.
+
+    All that a node ``b`` is linked with hangs together through it. So ``b`` keeps one link, with the
+    smallest ``a``, and its other partners are linked with that one too. Where many
+    nodes share the same partners, those links are the same and count once.
+    """
+    hub = F.min("a").over(Window.partitionBy("b"))
+    apart = links.select("a", "b").filter("a != b").select(hub.alias("hub"), F.array("a", "b").alias("both"))
+    return apart.select(F.col("hub").alias("a"), F.explode("both").alias("b")).filter("a != b").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``group`` (the smallest node reached) for nodes with a link.
 
-    ``links`` has columns ``a`` and ``b`` and should be stored. Each round, a
+    ``links`` has columns ``a`` and ``b``. Each round, a
     node takes the smallest group among its own and its neighbours', and then
     the group of that group's node, so long chains shrink by half or more.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).filter("a != b")
+    links = stored(thinned(links), "links")
+    both = links.select("a", "b").union(links.select("b", "a"))
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("group"))
     labels = stored(labels, "groups")
     while True:

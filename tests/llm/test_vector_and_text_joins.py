@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import centroids, hard_negatives, jaccard_join
+from ledgerflow.llm import centroids, components, hard_negatives, jaccard_join
 
 VECTORS = "id long, vector array<double>, label int"
 ODD = [(9000, None, 1), (9001, [1.0, None] * 32, 1), (9002, [float("nan")] * 64, 1), (9003, [], 1), (9004, [float("inf")] * 64, 2)]
@@ -133,3 +133,12 @@ def test_join_of_repeated_rows_and_of_none(spark):
     got = sorted(map(tuple, jaccard_join.with_components(table).collect()), key=str)
     assert got == sorted([(1, 1, 1), (1, 1, 1), (None, 1, 1), (None, 1, None)], key=str)
     assert jaccard_join.with_components(table.limit(0)).count() == 0
+
+
+def test_partners_shared_by_many_nodes_are_linked_once(spark):
+    # 300 nodes linked with the same 20, a chain and a node linked with itself.
+    links = [(a, b) for a in range(20) for b in range(100, 400)] + [(501, 500), (501, 502), (503, 502), (600, 600)]
+    frame = spark.createDataFrame(links, "a long, b long")
+    assert components.thinned(frame).count() <= 300 + 20 + 4
+    found = {r.node: r.group for r in components.connected(frame).collect()}
+    assert found == dict.fromkeys([*range(20), *range(100, 400)], 0) | dict.fromkeys(range(500, 504), 500)
