@@ -23,6 +23,8 @@ from ledgerflow.operators.lines import with_line_kind
 from ledgerflow.schemas import TOTAL
 
 DEFAULT_CHUNK_LINES = 1 << 16
+#: Lines that a task works on, about; more lines make more tasks, not larger ones.
+TASK_LINES = 500_000
 
 
 def _chunk_of(line_no: Column, chunk_lines: int) -> Column:
@@ -42,10 +44,13 @@ def chunked_distinct_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LI
         .filter(F.col("file_id").isNotNull())
         .withColumn("_chunk", _chunk_of(F.col("line_no"), chunk_lines))
     )
+    # Left to itself, Spark sizes tasks by their compressed bytes, and lines compress so
+    # well that sorting those of one task would take gigabytes.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // TASK_LINES))
     # Rows equal on (file_id, line_no) are exact copies, so a plain distinct
     # keeps one row per line; its grouping keys include (file_id, _chunk), so
     # it reuses the partitioning instead of shuffling again.
-    return chunked.repartition("file_id", "_chunk").distinct()
+    return chunked.repartition(tasks, "file_id", "_chunk").distinct()
 
 
 def prefix_sums(

@@ -89,3 +89,17 @@ def test_daily_checks_and_reconciliation(spark):
     assert rec[3].opening is None and not rec[3].reconciled
     assert rec[4].n_unparsed == 1 and not rec[4].reconciled
     assert rec[5].difference == Decimal("0.01") and not rec[5].reconciled
+
+
+SIZED = [balances.recovered_amounts]
+
+
+@pytest.mark.parametrize("report", SIZED)
+def test_more_lines_make_more_tasks_not_larger_ones(spark, monkeypatch, report):
+    lines = spark.createDataFrame(_statements(), SCHEMA)
+    expected = sorted(map(str, report(lines).collect()))
+    monkeypatch.setattr(balances, "TASK_LINES", 2)
+    small = report(lines)
+    tasks = -(-lines.count() // 2)
+    assert f", {tasks}), REPARTITION_BY_NUM" in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, small.collect())) == expected
