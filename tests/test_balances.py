@@ -91,7 +91,7 @@ def test_daily_checks_and_reconciliation(spark):
     assert rec[5].difference == Decimal("0.01") and not rec[5].reconciled
 
 
-SIZED = [balances.recovered_amounts, balances.daily_balance_check, balances.running_balance]
+SIZED = [balances.recovered_amounts, balances.daily_balance_check, balances.running_balance, balances.first_balance_break]
 
 
 @pytest.mark.parametrize("report", SIZED)
