@@ -1,6 +1,7 @@
 """Groups of near copies by consistent weighted sampling over TF-IDF shingles.
 
-Each text is a weighted set of five-word shingles. Improved consistent weighted
+Each text is a weighted set of five-word shingles, each weighed by its count in the
+text and by the number of rows it is in. Improved consistent weighted
 sampling draws samples such that two texts share each one with a probability
 equal to their weighted Jaccard similarity. Texts that agree in all samples of a
 band are candidates, and links are kept where the weighted Jaccard similarity,
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,31 +32,50 @@ THRESHOLD = 0.8
 #: A pair at the threshold shares no band once in 5,000 times.
 BANDS, ROWS = 12, 3
 SAMPLES = BANDS * ROWS
-#: Shingles in this share of texts or more get a lower inverse frequency; at most
-#: ten times as many as a text has on average. All rarer ones count alike.
-COMMON = 0.1
+#: Shingles in this share of rows or more are known to every task; at most a hundred
+#: times as many as a text has on average. How often others occur comes with each text.
+COMMON = 0.01
 #: Members of a band compared with one text in one task, and with each other.
 FAN, BLOCK = 256, 1024
 
 _POOL = 1 << 14
+#: Places of a text's shingles that are in several rows, and in how many.
+_OFTEN = "array<struct<place: int, n: bigint>>"
 
 
 class Weights:
-    """TF-IDF weights: 1 + ln(count), times 1 + ln(1 / share of texts)."""
+    """TF-IDF weights: 1 + ln(count), times 1 + ln(1 / share of rows) / ln(number of rows).
 
-    def __init__(self, common: dict[int, float]):
+    The inverse document frequency is between 1, for a shingle in all rows, and 2, for
+    one in a single row, so a text's own edits don't outweigh what it shares with many.
+    """
+
+    def __init__(self, common: dict[int, int], n_rows: int = 1):
         self.shingles = np.array(sorted(common), dtype=np.uint64)
-        shares = np.array([common[int(s)] for s in self.shingles])
-        self.rare = 1 + np.log(1 / COMMON)
-        self.idf = 1 + np.log(1 / np.minimum(1, shares)) if len(shares) else shares
+        self.rows = np.array([common[int(s)] for s in self.shingles], dtype=float)
+        self.n_rows = max(n_rows, 2)
+        self.rare = 2.0
 
-    def of(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = np.full(len(shingles), self.rare)
+    def of(self, shingles: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """``rows`` has the number of rows each shingle is in; that of common ones is known."""
         if len(self.shingles):
             at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-            known = self.shingles[at] == shingles
-            weights[known] = self.idf[at[known]]
-        return weights * (1 + np.log(counts))
+            rows = np.where(self.shingles[at] == shingles, self.rows[at], rows)
+        return (self.rare - np.log(rows) / np.log(self.n_rows)) * (1 + np.log(counts))
+
+    def weighed(self, shingler: Shingler, table: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Like ``Shingler.chunks`` for ``text`` and ``often`` of a table, with weights for counts."""
+        often, done = table["often"], 0
+        if isinstance(often, pa.ChunkedArray):
+            often = often.combine_chunks()
+        for n, owner, shingles, counts in shingler.chunks(table["text"].to_pylist()):
+            some = often.slice(done, n)
+            lengths = pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)
+            known, rows = some.flatten(), np.ones(len(shingles))
+            first = np.searchsorted(owner, np.arange(n))
+            rows[np.repeat(first, lengths) + known.field("place").to_numpy()] = known.field("n").to_numpy()
+            yield n, owner, shingles, self.of(shingles, counts, rows)
+            done += n
 
 
 class Sampler:
@@ -82,7 +103,7 @@ class Sampler:
         ordered = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)
         return (ordered << np.uint64(32)) | (level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF))
 
-    def samples(self, n_texts: int, owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def samples(self, n_texts: int, owner: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """``n_texts`` x ``SAMPLES`` values; all zero for texts without shingles."""
         out = np.zeros((n_texts, SAMPLES), dtype=np.uint32)
         if not len(owner):
@@ -90,9 +111,9 @@ class Sampler:
         hashed = mixed(shingles)
         rows = (hashed & np.uint64(_POOL - 1)).astype(np.int64)
         keys = self.usual[rows]
-        weights = self.weights.of(shingles, counts)
-        other = np.flatnonzero(weights != self.weights.rare)
-        if len(other):
+        others = np.flatnonzero(weights != self.weights.rare)
+        for i in range(0, len(others), 8192):
+            other = others[i : i + 8192]
             keys[other] = self._keys(rows[other], weights[other])
         keys ^= (hashed >> np.uint64(32))[:, None]
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -106,37 +127,56 @@ def _node(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def common_shingles(docs: DataFrame) -> dict[int, float]:
-    """Shingles in a tenth of the rows or more, with their share.
+def document_frequencies(texts: DataFrame) -> DataFrame:
+    """Every ``shingle`` of ``texts`` with ``n``, the rows it is in; a text stands for ``n`` of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in batches:
+            copies, done = batch["n"].to_numpy(), 0
+            for n, owner, shingles, _ in shingler.chunks(batch["text"].to_pylist()):
+                found, at = np.unique(shingles, return_inverse=True)
+                rows = np.bincount(at, copies[done : done + n][owner], minlength=len(found))
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(rows.astype(np.int64))], names=["shingle", "n"])
+                done += n
+
+    return texts.select("text", "n").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+
 
-    A first pass leaves out runs of texts where a shingle is in fewer than one in
-    a hundred, so it counts at most that share too few. What may be common by
-    that is counted in all texts by a second pass.
+def weighable(docs: DataFrame) -> tuple[DataFrame, Weights]:
+    """Different texts (``node``, ``text``) with how ``often`` their shingles occur, and the weights.
+
+    The frequency of each shingle is joined back to the texts that have it. Shingles in one
+    row only are left out of the join, and common ones are sent to the tasks.
     """
+    copies = docs.select(_node(F.col("text")).alias("node"), "text").groupBy("node")
+    texts = stored(copies.agg(F.first("text").alias("text"), F.count("*").alias("n")), "texts")
+    n_rows = texts.agg(F.sum("n")).head()[0] or 0
+    several = stored(document_frequencies(texts).filter("n > 1"), "frequencies")
+    common = {row.shingle: row.n for row in several.filter(F.col("n") >= COMMON * n_rows).collect()}
+    sent = np.array(sorted(common), dtype=np.int64)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in batches:
+            ids, done = batch["id"].to_numpy(), 0
+            for n, owner, shingles, _ in shingler.chunks(batch["text"].to_pylist()):
+                places = np.arange(len(owner)) - np.searchsorted(owner, np.arange(n))[owner]
+                asked = np.flatnonzero(~np.isin(shingles.astype(np.int64), sent))
+                columns = shingles[asked].astype(np.int64), ids[done : done + n][owner[asked]], places[asked].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "id", "place"])
+                done += n
+
+    known_by = texts.withColumn("id", F.xxhash64("node"))
+    placed = known_by.select("id", "text").mapInArrow(place, "shingle long, id long, place int")
+    found = placed.join(several.filter(F.col("n") < COMMON * n_rows), "shingle")
+    often = found.groupBy("id").agg(F.collect_list(F.struct("place", "n")).alias("often"))
+    return stored(known_by.join(often, "id", "left").select("node", "text", F.col("often").cast(_OFTEN)), "texts"), Weights(common, n_rows)
+
 
-    def counted(least: float, among: np.ndarray | None = None) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shingler = Shingler()
-            for batch in batches:
-                for n, _, shingles, _ in shingler.chunks(batch["text"].to_pylist()):
-                    if among is not None:
-                        at = np.minimum(np.searchsorted(among, shingles), len(among) - 1)
-                        shingles = shingles[among[at] == shingles]
-                    found, rows = np.unique(shingles, return_counts=True)
-                    often = rows >= least * n
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found[often].astype(np.int64)), pa.array(rows[often].astype(np.int64))], names=["shingle", "n"]
-                    )
-
-        return docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-
-    n_docs = docs.count()
-    # A little lower than the bound, so that rounding loses none.
-    maybe = [row.shingle for row in counted(COMMON / 10).filter(F.col("n") >= 0.899 * COMMON * n_docs).collect()]
-    if not maybe:
-        return {}
-    among = np.sort(np.array(maybe, dtype=np.int64).astype(np.uint64))
-    return {row.shingle: row.n / n_docs for row in counted(0, among).filter(F.col("n") >= COMMON * n_docs).collect()}
+def _with_often(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``often``; where it is missing, no shingle is in several rows."""
+    return texts if "often" in texts.columns else texts.withColumn("often", F.lit(None).cast(_OFTEN))
 
 
 def _signatures(docs: DataFrame, weights: Weights) -> DataFrame:
@@ -146,8 +186,8 @@ def _signatures(docs: DataFrame, weights: Weights) -> DataFrame:
         shingler, sampler = Shingler(), Sampler(weights)
         for batch in batches:
             done = 0
-            for n, owner, shingles, counts in shingler.chunks(batch["text"].to_pylist()):
-                drawn = sampler.samples(n, owner, shingles, counts)
+            for n, owner, shingles, value in weights.weighed(shingler, batch):
+                drawn = sampler.samples(n, owner, shingles, value)
                 bands = np.zeros((n, BANDS), dtype=np.uint64)
                 for i in range(ROWS):
                     bands = mixed(bands * np.uint64(31) + drawn[:, i::ROWS])
@@ -163,7 +203,7 @@ def _signatures(docs: DataFrame, weights: Weights) -> DataFrame:
                 )
                 done += n
 
-    read = docs.select(_node(F.col("text")).alias("node"), "text")
+    read = _with_often(docs).select(_node(F.col("text")).alias("node"), "text", "often")
     return read.mapInArrow(sample, "node string, bands array<long>, samples binary").dropDuplicates(["node"])
 
 
@@ -195,8 +235,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights) -> DataFrame
             a, node = batch["a"].to_pylist(), batch["node"].to_pylist()
             first = batch["first"].to_pylist()
             links, done = [], 0
-            for n, owner, shingles, counts in shingler.chunks(batch["text"].to_pylist()):
-                value = weights.of(shingles, counts)
+            for n, owner, shingles, value in weights.weighed(shingler, batch):
                 ends = np.searchsorted(owner, np.arange(n + 1))
                 for i in range(n):
                     own, its = shingles[ends[i] : ends[i + 1]], value[ends[i] : ends[i + 1]]
@@ -210,7 +249,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights) -> DataFrame
             columns = list(zip(*links, strict=True)) or [[], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["a", "b"])
 
-    return sent.select("a", "first", "node", "text").mapInArrow(compare, "a string, b string")
+    return sent.select("a", "first", "node", "text", "often").mapInArrow(compare, "a string, b string")
 
 
 def _own_weights(texts: DataFrame, weights: Weights) -> DataFrame:
@@ -223,8 +262,7 @@ def _own_weights(texts: DataFrame, weights: Weights) -> DataFrame:
         shingler = Shingler()
         for batch in batches:
             ids, done = batch["id"].to_numpy(), 0
-            for n, owner, shingles, counts in shingler.chunks(batch["text"].to_pylist()):
-                value = weights.of(shingles, counts)
+            for n, owner, shingles, value in weights.weighed(shingler, batch):
                 its = ids[done : done + n]
                 # A row for each shingle, and one for the total under a key of the text's own.
                 columns = {
@@ -236,7 +274,7 @@ def _own_weights(texts: DataFrame, weights: Weights) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({name: pa.array(x) for name, x in columns.items()})
                 done += n
 
-    read = texts.select(F.xxhash64("node").alias("id"), "text").mapInArrow(weigh, "shingle long, id long, own double, total double")
+    read = texts.select(F.xxhash64("node").alias("id"), "text", "often").mapInArrow(weigh, "shingle long, id long, own double, total double")
     once = read.groupBy("shingle").agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("id", "own", "total"))).filter("n = 1")
     return once.groupBy("id").agg(F.sum("own").alias("own"), F.max("total").alias("total"))
 
@@ -260,7 +298,7 @@ def _links_left(members: DataFrame, groups: DataFrame, texts: DataFrame, weights
         F.ceil(others / BLOCK).alias("blocks"), F.ceil(F.col("largest.n") / BLOCK).alias("largest_blocks"),
     )
     dealt = stored(labelled.join(mixed_bands, "band"), "bands")
-    theirs = stored(texts.join(dealt.select("node").distinct(), "node", "left_semi"), "candidates").withColumn("id", F.xxhash64("node"))
+    theirs = stored(_with_often(texts).join(dealt.select("node").distinct(), "node", "left_semi"), "candidates").withColumn("id", F.xxhash64("node"))
     theirs = theirs.join(stored(_own_weights(theirs, weights), "weights"), "id")
     # A large band is cut into blocks, and a task compares two of them (or one with itself).
     # Those of its largest group come last and are not compared with each other, so a few
@@ -270,7 +308,7 @@ def _links_left(members: DataFrame, groups: DataFrame, texts: DataFrame, weights
     last = F.col("blocks") - 1 + F.when(inside, 0).otherwise(F.col("largest_blocks"))
     dealt = dealt.join(theirs, "node").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     sides = F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")
-    dealt = dealt.select("band", *sides, "block", "node", "group", "samples", "own", "total", "text")
+    dealt = dealt.select("band", *sides, "block", "node", "group", "samples", "own", "total", "text", "often")
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         _, x, y = (k.as_py() for k in key)
@@ -279,9 +317,9 @@ def _links_left(members: DataFrame, groups: DataFrame, texts: DataFrame, weights
         drawn = np.frombuffer(b"".join(rows["samples"].to_pylist()), dtype=np.uint32).reshape(-1, SAMPLES)
         _, group = np.unique(rows["group"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
         sets: list[tuple[np.ndarray, np.ndarray]] = []
-        for n, owner, shingles, counts in Shingler().chunks(rows["text"].to_pylist()):
+        for n, owner, shingles, value in weights.weighed(Shingler(), rows):
             ends = np.searchsorted(owner, np.arange(1, n))
-            sets += zip(np.split(shingles, ends), np.split(weights.of(shingles, counts), ends), strict=True)
+            sets += zip(np.split(shingles, ends), np.split(value, ends), strict=True)
         links = []
         others = np.flatnonzero(block == y)
         for i in np.flatnonzero(block == x):
@@ -303,8 +341,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Texts of a group are linked by similarities of 0.8 or more.
     """
-    weights = Weights(common_shingles(docs))
-    signatures = stored(_signatures(docs, weights), "signatures")
+    different, weights = weighable(docs)
+    signatures = stored(_signatures(different, weights), "signatures")
     exploded = signatures.select("node", F.explode("bands").alias("band"))
     shared = exploded.groupBy("band").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     members = stored(exploded.join(shared, "band"), "bands")
@@ -316,15 +354,14 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     members = members.join(centres, "band")
     pairs = stored(members.filter("node != a").select("a", F.col("node").alias("b")).distinct(), "pairs")
     involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    read = docs.select(_node(F.col("text")).alias("node"), "text")
-    texts = stored(read.join(involved, "node", "left_semi").dropDuplicates(["node"]), "candidates")
+    texts = stored(different.join(involved, "node", "left_semi"), "candidates")
 
     links = stored(_verified(pairs, texts, weights), "links")
     groups = connected(links)
     with_samples = members.select("node", "band").join(signatures.select("node", "samples"), "node")
     new_links = stored(_links_left(with_samples, groups, texts, weights), "links")
     groups = connected(links.union(new_links))
-    return read.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
+    return different.select("node").join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
 
 
 def with_duplicate_class(docs: DataFrame) -> DataFrame:

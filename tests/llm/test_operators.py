@@ -1,5 +1,6 @@
 """The training-data operators against brute force, on small rows made up here."""
 
+import math
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from ledgerflow.llm import (
     credentials, decontamination, line_dedup, main_text, near_duplicates, nearest, packing, personal_data, rans, token_files, toxicity,
 )
 from ledgerflow.llm.cuckoo import CuckooFilter
+from ledgerflow.llm.shingles import Shingler
 from ledgerflow.llm.storage import new_path, stored
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -288,7 +290,19 @@ def test_common_shingles_are_counted_in_all_texts(spark):
     few = [(i, "one two three four five" if i == 0 else f"a{i} b c d e") for i in range(400)]
     many = [(i, "one two three four five") for i in range(400, 500)]
     docs = spark.createDataFrame(few, DOCS).coalesce(1).union(spark.createDataFrame(many, DOCS).coalesce(1))
-    assert list(near_duplicates.common_shingles(docs).values()) == [101 / 500]
+    texts, weights = near_duplicates.weighable(docs)
+    assert (list(weights.rows), weights.n_rows) == ([101], 500)
+    counted = near_duplicates.document_frequencies(docs.withColumn("n", F.lit(1).cast("long")))
+    assert sorted(row.n for row in counted.collect()) == [1] * 399 + [101]
+
+
+def test_rarer_shingles_weigh_more_by_the_rows_they_are_in(spark):
+    rows = [(i, "a b c d e") for i in range(2)] + [(i, f"a b c d e f{i % 3}") for i in range(2, 5)]
+    rows += [(i, f"x{i} b c d e") for i in range(5, 1000)]
+    texts, weights = near_duplicates.weighable(spark.createDataFrame(rows, DOCS))
+    (batch,) = texts.filter("text = 'a b c d e f2'").toArrow().to_batches()
+    ((_, _, _, found),) = weights.weighed(Shingler(), batch)
+    assert sorted(found) == pytest.approx([2 - math.log(5) / math.log(1000), 2])
 
 
 def test_near_copies_form_classes(spark):
