@@ -15,6 +15,7 @@ different groups are then compared with each other, by their samples.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +36,28 @@ SAMPLES = BANDS * ROWS
 #: Shingles in this share of rows or more are known to every task; at most a hundred
 #: times as many as a text has on average. How often others occur comes with each text.
 COMMON = 0.01
+#: Bytes of the texts whose shingles are sent together, and of those whose shingles are
+#: counted by one task.
+PART_BYTES, BUCKET_BYTES = 1 << 23, 1 << 24
 #: Members of a band compared with one text in one task, and with each other.
 FAN, BLOCK = 256, 1024
 
 _POOL = 1 << 14
-#: Places of a text's shingles that are in several rows, and in how many.
-_OFTEN = "array<struct<place: int, n: bigint>>"
+
+
+def _packed(places: np.ndarray, rows: np.ndarray) -> bytes:
+    """Places of a text's shingles that are in several rows, and in how many.
+
+    They go wherever the text goes. Steps between places and most numbers are small, so their
+    first, second, third and fourth bytes are put together and compressed.
+    """
+    numbers = np.concatenate([np.diff(places, prepend=0), rows]).astype("<u4")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(often: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(zlib.decompress(often), np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(2, -1)
+    return np.cumsum(numbers[0], dtype=np.int64), numbers[1]
 
 
 class Weights:
@@ -66,14 +83,12 @@ class Weights:
     def weighed(self, shingler: Shingler, table: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Like ``Shingler.chunks`` for ``text`` and ``often`` of a table, with weights for counts."""
         often, done = table["often"], 0
-        if isinstance(often, pa.ChunkedArray):
-            often = often.combine_chunks()
         for n, owner, shingles, counts in shingler.chunks(table["text"].to_pylist()):
-            some = often.slice(done, n)
-            lengths = pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)
-            known, rows = some.flatten(), np.ones(len(shingles))
-            first = np.searchsorted(owner, np.arange(n))
-            rows[np.repeat(first, lengths) + known.field("place").to_numpy()] = known.field("n").to_numpy()
+            rows = np.ones(len(shingles))
+            for first, known in zip(np.searchsorted(owner, np.arange(n)), often.slice(done, n).to_pylist(), strict=True):
+                if known is not None:
+                    places, found = _unpacked(known)
+                    rows[first + places] = found
             yield n, owner, shingles, self.of(shingles, counts, rows)
             done += n
 
@@ -127,56 +142,129 @@ def _node(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def _merged(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once a batch with ``n``, its rows there, so that many copies are few rows; null counts as empty."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pc.value_counts(pc.fill_null(batch["text"], ""))
+            yield pa.RecordBatch.from_arrays(counts.flatten(), names=["text", "n"])
+
+    return docs.select("text").mapInArrow(merge, "text string, n long")
+
+
+def _shingled(texts: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """Different texts with ``n_sum``, their rows; by text and shingle the text's place; all
+    different shingles in order; and by text and shingle the place among those."""
+    different = texts.group_by("text").aggregate([("n", "sum")])
+    owners, shingles, done = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for n, owner, its, _ in Shingler().chunks(different["text"].to_pylist()):
+        owners.append(owner + done)
+        shingles.append(its)
+        done += n
+    found, at = np.unique(np.concatenate(shingles), return_inverse=True)
+    return different, np.concatenate(owners), found, at
+
+
+def _sent_shingles(dealt: DataFrame, buckets: int) -> DataFrame:
+    """The shingles of each ``part`` of the texts, a row for each ``bucket`` of them.
+
+    Shingles have 48 bits. In order, the upper 16 are told by how many shingles have each value
+    (``upper``), so little more than the ``lower`` 32 is sent. ``n`` has the rows each one is in.
+    """
+    width = (1 << 16) // buckets
+
+    def pack(key: tuple, texts: pa.Table) -> pa.Table:
+        different, owner, found, at = _shingled(texts)
+        rows = np.bincount(at, different["n_sum"].to_numpy()[owner], minlength=len(found)).astype(np.int64)
+        upper = np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=1 << 16)
+        ends = np.cumsum(upper.reshape(buckets, width).sum(axis=1))[:-1]
+        columns = {
+            "part": pa.array([key[0].as_py()] * buckets, pa.int64()),
+            "bucket": pa.array(range(buckets), pa.int32()),
+            "upper": [u.tobytes() for u in upper.astype(np.uint32).reshape(buckets, width)],
+            "lower": [x.tobytes() for x in np.split(found.astype(np.uint32), ends)],
+            "n": [x.tobytes() for x in np.split(rows, ends)],
+        }
+        return pa.table(columns)
+
+    return dealt.groupBy("part").applyInArrow(pack, "part long, bucket int, upper binary, lower binary, n binary")
+
+
+def _counted(bucket: int, sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All different shingles of a bucket, the rows each is in, and the place of each one sent among them."""
+    upper = np.frombuffer(b"".join(sent["upper"].to_pylist()), dtype=np.uint32).reshape(sent.num_rows, -1)
+    first = bucket * upper.shape[1]
+    above = np.repeat(np.tile(np.arange(first, first + upper.shape[1], dtype=np.uint64), sent.num_rows), upper.ravel())
+    lower = np.frombuffer(b"".join(sent["lower"].to_pylist()), dtype=np.uint32)
+    found, at = np.unique((above << np.uint64(32)) | lower, return_inverse=True)
+    rows = np.frombuffer(b"".join(sent["n"].to_pylist()), dtype=np.int64)
+    return found, np.bincount(at, rows, minlength=len(found)).astype(np.int64), at
+
+
+def _dealt(texts: DataFrame, n_bytes: int) -> tuple[DataFrame, int]:
+    """``texts`` with their ``part``, and the number of buckets for their shingles; both grow with the texts."""
+    parts = n_bytes // PART_BYTES + 1
+    buckets = min(1 << 16, 1 << (n_bytes // BUCKET_BYTES).bit_length())
+    return texts.select("text", "n", F.pmod(F.xxhash64("text"), F.lit(parts)).alias("part")), buckets
+
+
+def _size(texts: DataFrame) -> tuple[int, int]:
+    """Number of rows, and bytes of text."""
+    rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).head()
+    return rows, n_bytes or 0
+
+
 def document_frequencies(texts: DataFrame) -> DataFrame:
     """Every ``shingle`` of ``texts`` with ``n``, the rows it is in; a text stands for ``n`` of them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            copies, done = batch["n"].to_numpy(), 0
-            for n, owner, shingles, _ in shingler.chunks(batch["text"].to_pylist()):
-                found, at = np.unique(shingles, return_inverse=True)
-                rows = np.bincount(at, copies[done : done + n][owner], minlength=len(found))
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(rows.astype(np.int64))], names=["shingle", "n"])
-                done += n
+    def count(key: tuple, sent: pa.Table) -> pa.Table:
+        found, rows, _ = _counted(key[0].as_py(), sent)
+        return pa.table({"shingle": found.astype(np.int64), "n": rows})
 
-    return texts.select("text", "n").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return _sent_shingles(*_dealt(texts, _size(texts)[1])).groupBy("bucket").applyInArrow(count, "shingle long, n long")
 
 
 def weighable(docs: DataFrame) -> tuple[DataFrame, Weights]:
     """Different texts (``node``, ``text``) with how ``often`` their shingles occur, and the weights.
 
-    The frequency of each shingle is joined back to the texts that have it. Shingles in one
-    row only are left out of the join, and common ones are sent to the tasks.
+    Texts are dealt into parts. The shingles of a part are sent together to be counted, and
+    their counts come back to the part in the same order. Those of common ones are sent to the tasks.
     """
-    copies = docs.select(_node(F.col("text")).alias("node"), "text").groupBy("node")
-    texts = stored(copies.agg(F.first("text").alias("text"), F.count("*").alias("n")), "texts")
-    n_rows = texts.agg(F.sum("n")).head()[0] or 0
-    several = stored(document_frequencies(texts).filter("n > 1"), "frequencies")
-    common = {row.shingle: row.n for row in several.filter(F.col("n") >= COMMON * n_rows).collect()}
-    sent = np.array(sorted(common), dtype=np.int64)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            ids, done = batch["id"].to_numpy(), 0
-            for n, owner, shingles, _ in shingler.chunks(batch["text"].to_pylist()):
-                places = np.arange(len(owner)) - np.searchsorted(owner, np.arange(n))[owner]
-                asked = np.flatnonzero(~np.isin(shingles.astype(np.int64), sent))
-                columns = shingles[asked].astype(np.int64), ids[done : done + n][owner[asked]], places[asked].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "id", "place"])
-                done += n
-
-    known_by = texts.withColumn("id", F.xxhash64("node"))
-    placed = known_by.select("id", "text").mapInArrow(place, "shingle long, id long, place int")
-    found = placed.join(several.filter(F.col("n") < COMMON * n_rows), "shingle")
-    often = found.groupBy("id").agg(F.collect_list(F.struct("place", "n")).alias("often"))
-    return stored(known_by.join(often, "id", "left").select("node", "text", F.col("often").cast(_OFTEN)), "texts"), Weights(common, n_rows)
+    n_rows, n_bytes = _size(docs)
+    dealt, buckets = _dealt(_merged(docs), n_bytes)
+
+    def answer(key: tuple, sent: pa.Table) -> pa.Table:
+        _, rows, at = _counted(key[0].as_py(), sent)
+        ends = np.cumsum([len(x) // 4 for x in sent["lower"].to_pylist()])[:-1]
+        return pa.table({"part": sent["part"], "bucket": sent["bucket"], "n": [x.tobytes() for x in np.split(rows[at], ends)]})
+
+    def place(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        different, owner, found, at = _shingled(texts)
+        rows = np.frombuffer(b"".join(answers.sort_by("bucket")["n"].to_pylist()), dtype=np.int64)
+        common = np.flatnonzero((rows > 1) & (rows >= COMMON * n_rows))
+        its = rows[at]
+        some = np.flatnonzero((its > 1) & (its < COMMON * n_rows))
+        places = np.arange(len(owner)) - np.searchsorted(owner, np.arange(different.num_rows))[owner]
+        ends = np.searchsorted(owner[some], np.arange(different.num_rows + 1))
+        often = [_packed(places[some[a:b]], its[some[a:b]]) if a < b else None for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        # The first text of a part also brings the common shingles found there.
+        known = pa.StructArray.from_arrays([found[common].astype(np.int64), rows[common]], names=["shingle", "n"])
+        first = np.minimum(np.arange(different.num_rows + 1), 1) * len(common)
+        common_there = pa.ListArray.from_arrays(first.astype(np.int32), known)
+        return pa.table({"text": different["text"], "often": pa.array(often, pa.binary()), "common": common_there})
+
+    answers = _sent_shingles(dealt, buckets).groupBy("bucket").applyInArrow(answer, "part long, bucket int, n binary")
+    placed = dealt.groupBy("part").cogroup(answers.groupBy("part"))
+    placed = placed.applyInArrow(place, "text string, often binary, common array<struct<shingle: bigint, n: bigint>>")
+    texts = stored(placed.select(_node(F.col("text")).alias("node"), "text", "often", "common"), "texts")
+    common = {row.shingle: row.n for row in texts.select(F.inline("common")).distinct().collect()}
+    return texts.drop("common"), Weights(common, n_rows)
 
 
 def _with_often(texts: DataFrame) -> DataFrame:
     """``texts`` with ``often``; where it is missing, no shingle is in several rows."""
-    return texts if "often" in texts.columns else texts.withColumn("often", F.lit(None).cast(_OFTEN))
+    return texts if "often" in texts.columns else texts.withColumn("often", F.lit(None).cast("binary"))
 
 
 def _signatures(docs: DataFrame, weights: Weights) -> DataFrame:

@@ -305,6 +305,31 @@ def test_rarer_shingles_weigh_more_by_the_rows_they_are_in(spark):
     assert sorted(found) == pytest.approx([2 - math.log(5) / math.log(1000), 2])
 
 
+def test_counts_of_shingles_come_back_to_each_text_in_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", 20_000)
+    monkeypatch.setattr(near_duplicates, "BUCKET_BYTES", 40_000)
+    rng = random.Random(4)
+    passages = [" ".join(prose(rng, 40)) for _ in range(60)]
+    texts = [" ".join(rng.sample(passages, rng.randint(1, 4))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:20] + [None, ""])), DOCS)
+    ((_, owner, shingles, counts),) = Shingler().chunks(texts + texts[:20])
+    rows = Counter(shingles.tolist())
+    counted = near_duplicates.document_frequencies(docs.withColumn("n", F.lit(1).cast("long")))
+    assert {r.shingle: r.n for r in counted.collect()} == rows
+
+    different, weights = near_duplicates.weighable(docs)
+    assert different.count() == len(set(texts)) + 1
+    found = different.toArrow().combine_chunks()
+    for n, owner, shingles, value in weights.weighed(Shingler(), found):
+        ((_, _, _, counts),) = Shingler().chunks(found["text"].to_pylist())
+        idf = [2 - math.log(rows[s]) / math.log(222) for s in shingles.tolist()]
+        assert value == pytest.approx([i * (1 + math.log(c)) for i, c in zip(idf, counts.tolist(), strict=True)])
+
+    sent = near_duplicates._sent_shingles(*near_duplicates._dealt(docs.withColumn("n", F.lit(1).cast("long")), 200_000))
+    assert sent.select("bucket").distinct().count() > 1
+    assert {len(r.lower) == 4 * len(r.n) // 8 for r in sent.collect()} == {True}
+
+
 def test_near_copies_form_classes(spark):
     rng = random.Random(1)
     rows, want = [], {}
